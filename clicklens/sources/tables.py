@@ -27,3 +27,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a raw log table as ``file, line_no, line``."""
     return read_table(spark, base_dir, name).select("file", "line_no", "line")
+
+
+def stream_source(base_dir: str, name: str) -> str:
+    """Path for a file stream over table ``name``.
+
+    A brace glob (``{name.parquet}``) lets Spark's file stream source read
+    the table whether it is one Parquet file or a folder of arriving files.
+    """
+    return os.path.join(base_dir, "{" + f"{name}.parquet" + "}")

@@ -24,7 +24,7 @@ from clicklens.plans.requests import province_hits
 from clicklens.sources.logs import parse_access_log, parse_traffic_log, parse_url_log, traffic_rejects
 from clicklens.sources.ranges import parse_ip_range_lines
 from clicklens.sources.shop import parse_shop_log, shop_log_rejects
-from clicklens.sources.tables import table_path
+from clicklens.sources.tables import stream_source, table_path
 from clicklens.streaming.runner import read_output, read_totals, run_log_stream, write_batch_output
 from clicklens.workspace import new_run_dir
 
@@ -62,7 +62,7 @@ def stream_product_province_stats(spark: SparkSession, base_dir: str) -> DataFra
     """Purchases and views per product and province, kept up to date from the shop log."""
     checkpoint, out = _folders(spark, "stream_product_province")
     ranges = spark.read.parquet(table_path(base_dir, "ip_ranges"))
-    run_product_province_stream(spark, table_path(base_dir, "shop_log"), ranges, checkpoint, out)
+    run_product_province_stream(spark, stream_source(base_dir, "shop_log"), ranges, checkpoint, out)
     return read_product_province(spark, out)
 
 
@@ -95,7 +95,7 @@ def stream_province_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per province, kept up to date from the access log."""
     checkpoint, out = _folders(spark, "stream_province_hits")
     ranges = spark.read.parquet(table_path(base_dir, "ip_ranges"))
-    run_province_hits_stream(spark, table_path(base_dir, "access_log"), ranges, checkpoint, out)
+    run_province_hits_stream(spark, stream_source(base_dir, "access_log"), ranges, checkpoint, out)
     return read_province_hits(spark, out)
 
 
@@ -119,7 +119,7 @@ def read_product_hour(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_product_hour_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases and views per product and hour of day, kept up to date."""
     checkpoint, out = _folders(spark, "stream_product_hour")
-    run_product_hour_stream(spark, table_path(base_dir, "shop_log"), checkpoint, out)
+    run_product_hour_stream(spark, stream_source(base_dir, "shop_log"), checkpoint, out)
     return read_product_hour(spark, out)
 
 
@@ -175,7 +175,7 @@ def read_late_events(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_hourly_product_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly windows of purchases and views per product; later arrivals set aside."""
     checkpoint, out = _folders(spark, "stream_hourly_windows")
-    run_hourly_windows_stream(spark, table_path(base_dir, "shop_log"), checkpoint, out)
+    run_hourly_windows_stream(spark, stream_source(base_dir, "shop_log"), checkpoint, out)
     return read_hourly_windows(spark, out)
 
 
@@ -203,7 +203,7 @@ def read_traffic_totals(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte totals per subscriber, kept up to date from the usage records."""
     checkpoint, out = _folders(spark, "stream_traffic")
-    run_traffic_stream(spark, table_path(base_dir, "traffic_log"), checkpoint, out)
+    run_traffic_stream(spark, stream_source(base_dir, "traffic_log"), checkpoint, out)
     return read_traffic_totals(spark, out)
 
 
@@ -226,5 +226,5 @@ def read_teacher_counts(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_teacher_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits per subject and teacher, kept up to date from the URL log."""
     checkpoint, out = _folders(spark, "stream_teachers")
-    run_teacher_stream(spark, table_path(base_dir, "url_log"), checkpoint, out)
+    run_teacher_stream(spark, stream_source(base_dir, "url_log"), checkpoint, out)
     return read_teacher_counts(spark, out)
