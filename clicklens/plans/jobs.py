@@ -21,7 +21,14 @@ from clicklens.operators.history import merge_day
 from clicklens.operators.synth import event_lines, synthesize_events
 from clicklens.operators.usage import teacher_counts
 from clicklens.plans.documents import SEARCH_INDEX, SEARCH_PREFIX, document_fields_of_hits
-from clicklens.plans.requests import province_hits
+from clicklens.plans.common import RANGES_CTE, SHOP_EVENTS_CTE, UTC_DATE_EXPR, UTC_HOUR_EXPR, located_cte
+from clicklens.plans.recommend import SHOP_RECOMMENDATIONS_SQL
+from clicklens.plans.requests import PROVINCE_HITS_SQL, province_hits
+from clicklens.plans.shop import (
+    SHOP_REPORT_PRODUCT_HOURS_SQL,
+    SHOP_REPORT_PRODUCT_PROVINCES_SQL,
+    SHOP_REPORT_PROVINCE_PRODUCTS_SQL,
+)
 from clicklens.sinks import versioned
 from clicklens.sinks.documents import read_index, write_documents
 from clicklens.sinks.files import replace_partitions, write_by_key, write_pair_lines, write_ranked_text
@@ -74,23 +81,25 @@ def run_shop_reports(
     located = materialize(located, os.path.join(work_dir, "located"))
 
     stats = materialize(activity.product_province_stats(located), os.path.join(work_dir, "province_stats"))
-    counts = {
-        "product_provinces": write_ranked_text(
-            ranking.rank_provinces_by_product(stats), targets["product_provinces"], "product", "province"
-        ),
-        "province_products": write_ranked_text(
-            ranking.rank_products_by_province(stats), targets["province_products"], "province", "product"
-        ),
-        "product_hours": write_ranked_text(
+    outputs = {
+        "product_provinces": (ranking.rank_provinces_by_product(stats), "product", "province"),
+        "province_products": (ranking.rank_products_by_province(stats), "province", "product"),
+        "product_hours": (
             ranking.rank_hours_by_product(activity.product_hour_stats(located)),
-            targets["product_hours"],
             "product",
             "hour",
         ),
-        "recommendations": write_pair_lines(
-            recommend.recommend(activity.user_product_stats(located)), targets["recommendations"]
-        ),
+        "recommendations": (recommend.recommend(activity.user_product_stats(located)), None, None),
     }
+    counts = {}
+    for name, (df, key, dim) in outputs.items():
+        # Each result is stored once; the text lines and the count read it.
+        kept = materialize(df, os.path.join(work_dir, name))
+        if key is None:
+            write_pair_lines(kept, targets[name])
+        else:
+            write_ranked_text(kept, targets[name], key, dim)
+        counts[name] = kept.count()
     return spark.createDataFrame(
         [(name, int(counts[name])) for name in OUTPUT_NAMES], "output string, lines bigint"
     )
@@ -152,6 +161,11 @@ def province_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PROVINCE_REQUESTS_JOB_SQL = f"""
+SELECT province, hits, DATE '{SNAPSHOT_DATE.isoformat()}' AS load_date FROM ({PROVINCE_HITS_SQL})
+"""
+
+
 def run_province_snapshot_upsert(
     spark: SparkSession, history_root: str, day_counts: DataFrame, load_date
 ) -> DataFrame:
@@ -179,6 +193,19 @@ def province_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_province_snapshot_upsert(spark, root, day, SNAPSHOT_DATE)
 
 
+PROVINCE_SNAPSHOT_UPSERT_SQL = f"""
+WITH fresh AS (
+  SELECT province AS chengshi, hits AS shuliang, DATE '{SNAPSHOT_DATE.isoformat()}' AS time
+  FROM ({PROVINCE_HITS_SQL})
+),
+hist AS (SELECT chengshi, time, CAST(max(shuliang) AS BIGINT) AS shuliang FROM province_counts GROUP BY ALL)
+SELECT chengshi, shuliang, time FROM hist h
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.chengshi = h.chengshi AND f.time = h.time)
+UNION ALL
+SELECT chengshi, shuliang, time FROM fresh
+"""
+
+
 def teacher_counts_by_subject_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits per subject and teacher, laid out with one folder per subject."""
     out = os.path.join(new_run_dir(spark, "teacher_counts"), "by_subject")
@@ -255,6 +282,24 @@ def clean_shop_events_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*cols)
 
 
+CLEAN_SHOP_EVENTS_TABLE_SQL = f"""
+WITH {SHOP_EVENTS_CTE}, {RANGES_CTE}, {located_cte("events", "located")}
+SELECT file, line_no, ip, product, action, ts_ms, user_id, ip_num, province,
+       {UTC_DATE_EXPR} AS event_date, {UTC_HOUR_EXPR} AS hour
+FROM located
+"""
+
+SHOP_REPORTS_MAIN_SQL = f"""
+SELECT 'product_provinces' AS output, CAST(count(*) AS BIGINT) AS lines
+FROM ({SHOP_REPORT_PRODUCT_PROVINCES_SQL})
+UNION ALL
+SELECT 'province_products', CAST(count(*) AS BIGINT) FROM ({SHOP_REPORT_PROVINCE_PRODUCTS_SQL})
+UNION ALL
+SELECT 'product_hours', CAST(count(*) AS BIGINT) FROM ({SHOP_REPORT_PRODUCT_HOURS_SQL})
+UNION ALL
+SELECT 'recommendations', CAST(count(*) AS BIGINT) FROM ({SHOP_RECOMMENDATIONS_SQL})
+"""
+
 # Seed and clock of the synthetic event run over the sample warehouse.
 SYNTH_SEED = 20261229
 SYNTH_NOW_MS = 1798502400000

@@ -13,13 +13,13 @@ def report_line(key: str, dim: str) -> F.Column:
     )
 
 
-def write_ranked_text(ranked: DataFrame, path: str, key: str, dim: str) -> int:
+def write_ranked_text(ranked: DataFrame, path: str, key: str, dim: str) -> None:
     """Write one ``key=value`` folder per key of lines ``(key,(dim,buys,views))``.
 
     Lines are in rank order within each folder. The rows of one key go to
     one task, which writes them sorted by rank; keys are spread over tasks
     by hash, so no single task holds the whole report. Fails when ``path``
-    exists. Returns the number of lines written.
+    exists.
     """
     lines = ranked.select(key, "rank", report_line(key, dim).alias("value"))
     (
@@ -30,14 +30,12 @@ def write_ranked_text(ranked: DataFrame, path: str, key: str, dim: str) -> int:
         .partitionBy(key)
         .text(path)
     )
-    return ranked.sparkSession.read.text(path).count()
 
 
-def write_pair_lines(pairs: DataFrame, path: str, left: str = "user_id", right: str = "product") -> int:
+def write_pair_lines(pairs: DataFrame, path: str, left: str = "user_id", right: str = "product") -> None:
     """Write unordered text lines ``(left,right)``; fails when ``path`` exists."""
     lines = pairs.select(F.format_string("(%s,%s)", F.col(left), F.col(right)).alias("value"))
     lines.write.mode("errorifexists").text(path)
-    return pairs.sparkSession.read.text(path).count()
 
 
 def write_by_key(df: DataFrame, path: str, key: str, format: str = "parquet") -> None:

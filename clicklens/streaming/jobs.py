@@ -167,6 +167,20 @@ def read_hourly_windows(spark: SparkSession, out_root: str) -> DataFrame:
     return read_totals(spark, out_root, ["product", "window_start"], ["buys", "views"], WINDOW_SCHEMA)
 
 
+STREAM_HOURLY_PRODUCT_WINDOWS_SQL = f"""
+WITH {SHOP_EVENTS_CTE},
+w AS (
+  SELECT product, action, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS start_ms,
+         CAST(epoch(TRY_CAST(regexp_extract(file, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE))
+              AS BIGINT) * 1000
+           + TRY_CAST(regexp_extract(file, '(^|/)hr=([0-9]{{2}})(/|$)', 2) AS BIGINT) * 3600000 AS arrival_ms
+  FROM events
+)
+SELECT product, make_timestamp(start_ms * 1000) AS window_start, {BUYS_VIEWS}
+FROM w WHERE arrival_ms < start_ms + {CLOSE_AFTER_HOURS} * 3600000 GROUP BY ALL
+"""
+
+
 def read_late_events(spark: SparkSession, out_root: str) -> DataFrame:
     """Events that arrived after their window closed (the side output)."""
     return read_output(spark, out_root, "late", LATE_SCHEMA).drop("batch")
