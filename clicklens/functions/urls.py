@@ -15,11 +15,12 @@ def url_subject(url: Column | str) -> Column:
 
     Case is kept. NULL when the piece is missing or empty.
     """
-    host = F.get(F.split(_col(url), "/", -1), F.lit(2))
+    host = F.get(F.split(_col(url), "/", 4), F.lit(2))
     label = F.get(F.split(host, r"\.", 2), F.lit(0))
     return F.nullif(label, F.lit(""))
 
 
 def url_teacher(url: Column | str) -> Column:
     """First path segment (the fourth '/' piece), query string or fragment kept."""
-    return F.nullif(F.get(F.split(_col(url), "/", -1), F.lit(3)), F.lit(""))
+    # Five pieces at most: the fourth is exact, the rest of a long URL stays unsplit.
+    return F.nullif(F.get(F.split(_col(url), "/", 5), F.lit(3)), F.lit(""))

@@ -15,20 +15,23 @@ from clicklens.functions.ipv4 import ipv4_to_number
 from clicklens.operators.geo import geolocate
 from clicklens.sources.logs import parse_access_log
 from clicklens.sources.ranges import parse_ip_range_lines
-from clicklens.sources.shop import parse_shop_log
+from clicklens.sources.shop import EVENT_FIELDS, parse_shop_log
 from clicklens.sources.tables import read_log, read_table
 
 
-def shop_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_shop_log(read_log(spark, base_dir, "shop_log"))
+def shop_events(spark: SparkSession, base_dir: str, fields=EVENT_FIELDS) -> DataFrame:
+    """Deduplicated shop events with only ``fields`` besides ``file, line_no``."""
+    return parse_shop_log(read_log(spark, base_dir, "shop_log"), fields)
 
 
 def range_library(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_ip_range_lines(read_table(spark, base_dir, "ip_ranges"))
 
 
-def located_shop_events(spark: SparkSession, base_dir: str, with_hit: bool = False) -> DataFrame:
-    events = shop_events(spark, base_dir).withColumn("ip_num", ipv4_to_number("ip"))
+def located_shop_events(
+    spark: SparkSession, base_dir: str, with_hit: bool = False, fields=EVENT_FIELDS
+) -> DataFrame:
+    events = shop_events(spark, base_dir, fields).withColumn("ip_num", ipv4_to_number("ip"))
     return geolocate(events, range_library(spark, base_dir), with_hit=with_hit)
 
 

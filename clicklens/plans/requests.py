@@ -84,7 +84,7 @@ def unlocated_requests(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(source).alias("source"), reason.alias("reason")
         )
 
-    shop = reasons(located_shop_events(spark, base_dir, with_hit=True), "shop_log")
+    shop = reasons(located_shop_events(spark, base_dir, with_hit=True, fields=("ip",)), "shop_log")
     web = reasons(located_requests(spark, base_dir, with_hit=True), "access_log")
     return shop.unionByName(web).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 

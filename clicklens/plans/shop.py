@@ -59,7 +59,7 @@ WHERE len(f) < 5 OR NOT regexp_full_match(f[4], '[0-9]{1,18}')
 
 def ip_to_number(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event with the big-endian number of its IPv4 address."""
-    events = shop_events(spark, base_dir)
+    events = shop_events(spark, base_dir, ("ip",))
     return events.select("file", "line_no", "ip", ipv4_to_number("ip").alias("ip_num"))
 
 
@@ -68,7 +68,7 @@ IP_TO_NUMBER_SQL = f"WITH {SHOP_EVENTS_CTE} SELECT file, line_no, ip, {IP_NUM_EX
 
 def event_hour_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event's hour of day in UTC and in China Standard Time."""
-    return shop_events(spark, base_dir).select(
+    return shop_events(spark, base_dir, ("ts_ms",)).select(
         "file",
         "line_no",
         "ts_ms",
@@ -98,7 +98,8 @@ SELECT file, line_no, ip, product, action, ts_ms, user_id, ip_num, province FROM
 
 
 def _report_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.product_province_stats(located_shop_events(spark, base_dir))
+    located = located_shop_events(spark, base_dir, fields=("ip", "product", "action"))
+    return activity.product_province_stats(located)
 
 
 def shop_report_product_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ SELECT product, province, buys, views, CAST(buys AS DOUBLE) / (buys + views) AS
 
 def distinct_report_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct products and provinces the located reports are laid out by."""
-    return activity.distinct_keys(located_shop_events(spark, base_dir))
+    return activity.distinct_keys(located_shop_events(spark, base_dir, fields=("ip", "product")))
 
 
 DISTINCT_REPORT_KEYS_SQL = f"""
@@ -166,7 +167,7 @@ SELECT DISTINCT 'province' AS kind, province AS value FROM located WHERE provinc
 
 
 def _hour_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.product_hour_stats(shop_events(spark, base_dir))
+    return activity.product_hour_stats(shop_events(spark, base_dir, ("product", "action", "ts_ms")))
 
 
 def shop_report_product_hours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +190,8 @@ FROM stats
 
 def daily_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buys and views per product and UTC calendar day of the event time."""
-    return activity.daily_product_stats(shop_events(spark, base_dir)).select(
+    events = shop_events(spark, base_dir, ("product", "action", "ts_ms"))
+    return activity.daily_product_stats(events).select(
         "event_date", "product", "buys", "views"
     )
 
@@ -202,7 +204,7 @@ SELECT {UTC_DATE_EXPR} AS event_date, product, {BUYS_VIEWS} FROM events GROUP BY
 
 def late_arrivals_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: events, late events (2+ hours after their hour), max lateness."""
-    events = shop_events(spark, base_dir)
+    events = shop_events(spark, base_dir, ("ts_ms",))
     late_hours = F.floor(
         (arrival_hour_ms("file") - utc_hour_start_ms("ts_ms")) / MS_PER_HOUR
     ).cast("bigint")
@@ -242,4 +244,5 @@ FROM hours GROUP BY arrival_date
 
 def approx_distinct_users_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users per product (HyperLogLog++)."""
-    return approx_distinct(shop_events(spark, base_dir), ["product"], "user_id", "users_est")
+    events = shop_events(spark, base_dir, ("product", "user_id"))
+    return approx_distinct(events, ["product"], "user_id", "users_est")

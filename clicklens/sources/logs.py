@@ -10,22 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.text import (
-    digits_to_long,
-    field,
-    is_ascii_digits,
-    n_fields,
-    split_fields,
-)
+from clicklens.functions.text import digits_to_long, field
 from clicklens.functions.urls import url_subject, url_teacher
 
 
-def _with_parts(logs: DataFrame, sep: str, keep_line: bool = False) -> DataFrame:
-    cols = ["file", "line_no"] + (["line"] if keep_line else [])
-    return logs.select(*cols, split_fields("line", sep).alias("_p"))
+# Access log: time|ip|method|host|path|status|bytes|referrer|agent
 
 
-# Access log: time|ip|method|host|path|status|bytes|referrer|agent
+def _access_parts(line: F.Column) -> F.Column:
+    # Fields 0 and 1 exactly; the rest (a user agent may be huge) unsplit.
+    return F.split(line, r"\|", 3)
 
 
 def parse_access_log(logs: DataFrame) -> DataFrame:
@@ -34,22 +28,19 @@ def parse_access_log(logs: DataFrame) -> DataFrame:
     Lines without a second '|'-separated field are left out (see
     :func:`access_log_rejects`); repeated requests from one address stay.
     """
-    p = F.col("_p")
     return (
-        _with_parts(logs, "|")
-        .where(n_fields(p) >= 2)
-        .select("file", "line_no", field(p, 1).alias("ip"))
-        .dropDuplicates(["file", "line_no"])
+        logs.where(F.col("line").contains("|"))
+        .select("file", "line_no", field(_access_parts(F.col("line")), 1).alias("ip"))
+        .distinct()
     )
 
 
 def access_log_rejects(logs: DataFrame) -> DataFrame:
     """Access-log lines without a second field, for quarantine."""
     return (
-        _with_parts(logs, "|", keep_line=True)
-        .where(n_fields("_p") < 2)
+        logs.where(~F.col("line").contains("|"))
         .select("file", "line_no", "line", F.lit("short").alias("reason"))
-        .dropDuplicates(["file", "line_no"])
+        .distinct()
     )
 
 
@@ -59,26 +50,33 @@ def parse_access_requests(logs: DataFrame) -> DataFrame:
     ``day`` is the date in the first 8 characters of field 0
     (``YYYYMMDD``), NULL when they are not a valid date.
     """
-    p = F.col("_p")
-    head = F.substring(field(p, 0), 1, 8)
+    parts = _access_parts(F.col("line"))
+    head = F.substring(field(parts, 0), 1, 8)
     day = F.when(head.rlike(r"\A[0-9]{8}\z"), F.try_to_date(head, "yyyyMMdd"))
     return (
-        _with_parts(logs, "|")
-        .where(n_fields(p) >= 2)
-        .select("file", "line_no", field(p, 1).alias("ip"), day.alias("day"))
-        .dropDuplicates(["file", "line_no"])
+        logs.where(F.col("line").contains("|"))
+        .select("file", "line_no", field(parts, 1).alias("ip"), day.alias("day"))
+        .distinct()
     )
 
 
-# Traffic log: 0 time ms, 1 subscriber, ..., 8 up bytes, 9 down bytes, 10 status
+# Traffic log: 0 time ms, 1 subscriber, ..., 8 up bytes, 9 down bytes, 10 status.
+# Possessive quantifiers keep these anchored scans linear.
+_TEN_FIELDS = r"\A(?:[^\t]*+\t){9}"
+_UP_OK = r"\A(?:[^\t]*+\t){8}[0-9]{1,18}\t"
+_VALID_TRAFFIC = r"\A(?:[^\t]*+\t){8}[0-9]{1,18}\t[0-9]{1,18}(?:\t|\z)"
+
 
+def _matches(pattern: str) -> F.Column:
+    return F.coalesce(F.col("line").rlike(pattern), F.lit(False))
 
-def _traffic_reason() -> F.Column:
-    p = F.col("_p")
+
+def traffic_reason() -> F.Column:
+    """``'short'``, ``'bad_up'``, ``'bad_down'`` or NULL for a readable record."""
     return (
-        F.when(n_fields(p) < 10, F.lit("short"))
-        .when(~is_ascii_digits(field(p, 8), 18), F.lit("bad_up"))
-        .when(~is_ascii_digits(field(p, 9), 18), F.lit("bad_down"))
+        F.when(~_matches(_TEN_FIELDS), F.lit("short"))
+        .when(~_matches(_UP_OK), F.lit("bad_up"))
+        .when(~_matches(_VALID_TRAFFIC), F.lit("bad_down"))
     )
 
 
@@ -87,31 +85,25 @@ def parse_traffic_log(logs: DataFrame, with_time: bool = False) -> DataFrame:
 
     With ``with_time``, ``record_ms`` is field 0 when it is 1 to 18 digits.
     """
-    p = F.col("_p")
+    p = F.split(F.col("line"), "\t", 11)
     cols = [
         "file",
         "line_no",
         field(p, 1).alias("subscriber"),
-        digits_to_long(field(p, 8)).alias("up_bytes"),
-        digits_to_long(field(p, 9)).alias("down_bytes"),
+        field(p, 8).cast("bigint").alias("up_bytes"),
+        field(p, 9).cast("bigint").alias("down_bytes"),
     ]
     if with_time:
         cols.append(digits_to_long(field(p, 0)).alias("record_ms"))
-    return (
-        _with_parts(logs, "\t")
-        .where(_traffic_reason().isNull())
-        .select(*cols)
-        .dropDuplicates(["file", "line_no"])
-    )
+    return logs.where(_matches(_VALID_TRAFFIC)).select(*cols).distinct()
 
 
 def traffic_rejects(logs: DataFrame) -> DataFrame:
     """Usage lines that cannot be read, unchanged, with reason for quarantine."""
     return (
-        _with_parts(logs, "\t", keep_line=True)
-        .select("file", "line_no", "line", _traffic_reason().alias("reason"))
+        logs.select("file", "line_no", "line", traffic_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["file", "line_no"])
+        .distinct()
     )
 
 
@@ -125,14 +117,13 @@ def traffic_up_values(logs: DataFrame) -> DataFrame:
     ``value`` is field 8 read as a signed decimal number (``3.5`` counts,
     ``12a``, ``-`` and empty give NULL).
     """
-    p = F.col("_p")
+    p = F.split(F.col("line"), "\t", 11)
     raw = field(p, 8)
     value = F.when(F.coalesce(raw.rlike(_DECIMAL), F.lit(False)), raw.try_cast("double"))
     return (
-        _with_parts(logs, "\t")
-        .where(n_fields(p) >= 10)
+        logs.where(_matches(_TEN_FIELDS))
         .select("file", "line_no", field(p, 1).alias("subscriber"), value.alias("value"))
-        .dropDuplicates(["file", "line_no"])
+        .distinct()
         .select("subscriber", "value")
     )
 
@@ -150,4 +141,4 @@ def parse_url_log(logs: DataFrame) -> DataFrame:
         "line_no",
         url_subject("line").alias("subject"),
         url_teacher("line").alias("teacher"),
-    ).dropDuplicates(["file", "line_no"])
+    ).distinct()

@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.text import (
-    digits_to_long,
-    field,
-    n_fields,
-    null_if_empty,
-    split_fields,
-)
+from clicklens.functions.text import digits_to_long, field, n_fields, null_if_empty
 
 MAX_IPV4 = 4294967295
 
@@ -26,7 +20,8 @@ def parse_ip_range_lines(lines: DataFrame) -> DataFrame:
 
     Overlaps are not checked here; see :func:`check_no_overlaps`.
     """
-    parts = split_fields("line", "|")
+    # Eight pieces at most: fields 0-6 exactly, the rest unsplit.
+    parts = F.split(F.col("line"), r"\|", 8)
     staged = lines.select(parts.alias("_p"))
     p = F.col("_p")
     start = digits_to_long(field(p, 2), 10)

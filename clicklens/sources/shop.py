@@ -5,70 +5,84 @@ are ignored and one trailing carriage return is removed. A line is an event
 when it has at least five fields and field 3 is 1 to 18 ASCII digits; every
 other line is a reject with reason ``'short'`` or ``'bad_ts'``. A line stored
 twice under the same ``(file, line_no)`` is read once.
+
+Validity is decided by one anchored regular expression over the first five
+fields, and the line is split once with a field limit, so a very long
+trailing field is never cut into pieces. Copies of a line are identical, so
+deduplication is a hash ``distinct`` over ``(file, line_no)`` and only the
+fields the caller asks for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.text import (
-    digits_to_long,
-    field,
-    is_ascii_digits,
-    n_fields,
-    split_fields,
-    strip_trailing_cr,
-)
+from clicklens.functions.text import field, strip_trailing_cr
 
-EVENT_COLUMNS = ("file", "line_no", "ip", "product", "action", "ts_ms", "user_id")
+EVENT_FIELDS = ("ip", "product", "action", "ts_ms", "user_id")
+EVENT_COLUMNS = ("file", "line_no", *EVENT_FIELDS)
 REJECT_COLUMNS = ("file", "line_no", "line", "reason")
 
+# At least five tab-separated fields (four tabs). Possessive quantifiers keep
+# the scan linear however long a field is.
+_FIVE_FIELDS = r"\A(?:[^\t]*+\t){4}"
+# ... and field 3 is 1 to 18 ASCII digits.
+_VALID = r"\A(?:[^\t]*+\t){3}[0-9]{1,18}\t"
 
-def _split(logs: DataFrame) -> DataFrame:
-    parts = split_fields(strip_trailing_cr("line"), "\t")
-    return logs.select("file", "line_no", "line", parts.alias("_parts"))
 
+def is_event_line(line: Column | str = "line") -> Column:
+    line = F.col(line) if isinstance(line, str) else line
+    return F.coalesce(line.rlike(_VALID), F.lit(False))
 
-def _reason() -> F.Column:
-    parts = F.col("_parts")
-    return (
-        F.when(n_fields(parts) < 5, F.lit("short"))
-        .when(~is_ascii_digits(field(parts, 3), 18), F.lit("bad_ts"))
+
+def reject_reason(line: Column | str = "line") -> Column:
+    """``'short'``, ``'bad_ts'`` or NULL for an event line."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.when(~F.coalesce(line.rlike(_FIVE_FIELDS), F.lit(False)), F.lit("short")).when(
+        ~is_event_line(line), F.lit("bad_ts")
     )
 
 
-def parse_shop_log(logs: DataFrame) -> DataFrame:
+def _event_fields(line: Column) -> dict[str, Column]:
+    # Six pieces at most: fields 0-4 exactly, the rest of the line in piece 5.
+    parts = F.split(line, "\t", 6)
+    last = F.size(parts) == 5
+    user = field(parts, 4)
+    return {
+        "ip": field(parts, 0),
+        "product": field(parts, 1),
+        "action": field(parts, 2),
+        "ts_ms": field(parts, 3).cast("bigint"),
+        # Field 4 holds the line's trailing carriage return only when it is last.
+        "user_id": F.when(last, strip_trailing_cr(user)).otherwise(user),
+    }
+
+
+def parse_shop_log(logs: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Typed shop events, one row per distinct ``(file, line_no)`` of a valid line.
 
     ``logs`` has ``file, line_no, line``. Text fields stay exactly as
-    written: no trimming, case and Unicode kept, possibly empty.
+    written: no trimming, case and Unicode kept, possibly empty. ``fields``
+    limits the event columns kept (and shuffled for deduplication).
     """
-    parts = F.col("_parts")
-    events = (
-        _split(logs)
-        .where(_reason().isNull())
-        .select(
-            "file",
-            "line_no",
-            field(parts, 0).alias("ip"),
-            field(parts, 1).alias("product"),
-            field(parts, 2).alias("action"),
-            digits_to_long(field(parts, 3), 18).alias("ts_ms"),
-            field(parts, 4).alias("user_id"),
-        )
+    exprs = _event_fields(F.col("line"))
+    return (
+        logs.where(is_event_line("line"))
+        .select("file", "line_no", *[exprs[f].alias(f) for f in fields])
+        .distinct()
     )
-    return events.dropDuplicates(["file", "line_no"])
 
 
 def shop_log_rejects(logs: DataFrame) -> DataFrame:
     """Lines that are not events, unchanged, with the reason, for quarantine."""
-    rejects = (
-        _split(logs)
-        .select("file", "line_no", "line", _reason().alias("reason"))
+    return (
+        logs.select("file", "line_no", "line", reject_reason("line").alias("reason"))
         .where(F.col("reason").isNotNull())
+        .distinct()
     )
-    return rejects.dropDuplicates(["file", "line_no"])
 
 
 def read_shop_events_text(spark, path: str, on_error: str = "drop") -> DataFrame:
