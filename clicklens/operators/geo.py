@@ -45,23 +45,37 @@ def explode_to_buckets(ranges: DataFrame, start: str, end: str, shift: int) -> D
     )
 
 
-def has_overlaps(ranges: DataFrame, shift: int = DEFAULT_SHIFT) -> bool:
-    """True when two ranges share an address.
+def _with_clash(pieces: DataFrame) -> DataFrame:
+    """Flag pieces that start at or before the largest end seen before them.
 
     Within each bucket, ranges sorted by start overlap exactly when some
     start is not above the largest end seen before it. The window is
     partitioned by bucket, so the check is spread over the cluster.
     """
-    pieces = explode_to_buckets(ranges, "start_num", "end_num", shift)
     w = (
         Window.partitionBy("bucket")
         .orderBy("start_num", "end_num")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    clash = pieces.withColumn("_prev_end", F.max("end_num").over(w)).where(
-        F.col("start_num") <= F.col("_prev_end")
-    )
-    return bool(clash.limit(1).count())
+    prev_end = F.max("end_num").over(w)
+    return pieces.withColumn("_clash", F.coalesce(F.col("start_num") <= prev_end, F.lit(False)))
+
+
+def has_overlaps(ranges: DataFrame, shift: int = DEFAULT_SHIFT) -> bool:
+    """True when two ranges share an address."""
+    pieces = explode_to_buckets(ranges, "start_num", "end_num", shift)
+    return bool(_with_clash(pieces).where("_clash").limit(1).count())
+
+
+def _profile(ranges: DataFrame, shift: int) -> tuple[bool, int, int]:
+    """``(has overlaps, bucket pieces, province characters)`` in one pass."""
+    pieces = _with_clash(explode_to_buckets(ranges, "start_num", "end_num", shift))
+    row = pieces.agg(
+        F.max(F.col("_clash").cast("int")).alias("clash"),
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.length("province")), F.lit(0)).alias("chars"),
+    ).first()
+    return bool(row.clash), int(row.n), int(row.chars)
 
 
 def _sweep_bucket(shift: int):
@@ -98,34 +112,28 @@ def _sweep_bucket(shift: int):
     return sweep
 
 
-def lookup_table(ranges: DataFrame, shift: int = DEFAULT_SHIFT) -> DataFrame:
+def lookup_table(ranges: DataFrame, shift: int = DEFAULT_SHIFT, overlapping: bool | None = None) -> DataFrame:
     """Disjoint ``bucket, lo, hi, province`` pieces equivalent to ``ranges``.
 
     ``ranges`` has ``start_num, end_num, province``. An address in
     ``[lo, hi]`` has the winning province of all ranges holding it.
+    ``overlapping`` may pass a known answer of :func:`has_overlaps`.
     """
-    if not has_overlaps(ranges, shift):
-        return explode_to_buckets(ranges, "start_num", "end_num", shift).select(
+    if overlapping is None:
+        overlapping = has_overlaps(ranges, shift)
+    pieces = explode_to_buckets(ranges, "start_num", "end_num", shift)
+    if not overlapping:
+        return pieces.select(
             "bucket",
             F.col("start_num").alias("lo"),
             F.col("end_num").alias("hi"),
             "province",
         )
-    pieces = explode_to_buckets(ranges, "start_num", "end_num", shift)
     return pieces.groupBy("bucket").applyInPandas(
         _sweep_bucket(shift), "bucket bigint, lo bigint, hi bigint, province string"
     )
 
 
-def _fits_broadcast(table: DataFrame, limit_bytes: int) -> bool:
-    """Measured size check of a lookup table before it is broadcast."""
-    size = table.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.length("_province")), F.lit(0)).alias("chars"),
-    ).first()
-    return size.n * _ROW_OVERHEAD_BYTES + 4 * size.chars <= limit_bytes
-
-
 def geolocate(
     df: DataFrame,
     ranges: DataFrame,
@@ -140,14 +148,17 @@ def geolocate(
     winning range has no province. With ``with_hit``, a boolean ``range_hit``
     tells whether any range held the address.
     """
-    table = lookup_table(ranges, shift).select(
+    overlapping, n_pieces, chars = _profile(ranges, shift)
+    table = lookup_table(ranges, shift, overlapping).select(
         F.col("bucket").alias("_rb"),
         F.col("lo").alias("_lo"),
         F.col("hi").alias("_hi"),
         F.col("province").alias("_province"),
     )
+    # The sweep of an overlapping library gives at most two pieces per input piece.
+    rows = n_pieces * (2 if overlapping else 1)
     bucket = F.shiftright(F.col(ip_num), shift)
-    if _fits_broadcast(table, broadcast_limit_bytes):
+    if rows * _ROW_OVERHEAD_BYTES + 4 * chars <= broadcast_limit_bytes:
         left = df.withColumn("_eb", bucket)
         right = F.broadcast(table)
     else:
