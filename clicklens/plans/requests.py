@@ -20,6 +20,7 @@ from clicklens.plans.common import (
     range_library,
 )
 from clicklens.sources.logs import parse_access_log as _parse_access
+from clicklens.sources.logs import access_log_rejects as _access_rejects
 from clicklens.sources.logs import parse_access_requests
 from clicklens.sources.ranges import check_no_overlaps
 from clicklens.sources.ranges import ip_range_overlaps as _overlaps
@@ -60,6 +61,16 @@ def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
 PARSE_ACCESS_LOG_SQL = f"WITH {REQUESTS_CTE} SELECT file, line_no, ip FROM requests"
 
 
+def access_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Access-log lines without a client-address field, for quarantine."""
+    return _access_rejects(read_log(spark, base_dir, "access_log"))
+
+
+ACCESS_LOG_REJECTS_SQL = """
+SELECT DISTINCT file, line_no, line, 'short' AS reason FROM access_log WHERE strpos(line, '|') = 0
+"""
+
+
 def geolocate_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request with ip_num and the province of its client address."""
     return located_requests(spark, base_dir)

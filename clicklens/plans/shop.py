@@ -246,3 +246,30 @@ def approx_distinct_users_by_product(spark: SparkSession, base_dir: str) -> Data
     """Estimated distinct users per product (HyperLogLog++)."""
     events = shop_events(spark, base_dir, ("product", "user_id"))
     return approx_distinct(events, ["product"], "user_id", "users_est")
+
+
+def late_window_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shop events that arrived after their hourly window closed.
+
+    The batch form of the late side output of the hourly window stream: an
+    event is too late when the hour named by its file starts three or more
+    hours after the start of the UTC hour holding its time.
+    """
+    from clicklens.streaming.jobs import LATE_SCHEMA_COLUMNS, window_rows
+
+    staged = window_rows(shop_events(spark, base_dir))
+    return staged.where(~F.col("on_time")).select(*LATE_SCHEMA_COLUMNS)
+
+
+LATE_WINDOW_EVENTS_SQL = f"""
+WITH {SHOP_EVENTS_CTE},
+w AS (
+  SELECT *, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS start_ms,
+         CAST(epoch(TRY_CAST(regexp_extract(file, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE))
+              AS BIGINT) * 1000
+           + TRY_CAST(regexp_extract(file, '(^|/)hr=([0-9]{{2}})(/|$)', 2) AS BIGINT) * 3600000 AS arrival_ms
+  FROM events
+)
+SELECT file, line_no, product, action, ts_ms, user_id FROM w
+WHERE NOT coalesce(arrival_ms < start_ms + 3 * 3600000, false)
+"""

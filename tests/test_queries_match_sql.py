@@ -69,6 +69,9 @@ CASES = [
     (jobs.clean_shop_events_table, jobs.CLEAN_SHOP_EVENTS_TABLE_SQL),
     (jobs.incremental_daily_product_stats, shop_q.DAILY_PRODUCT_STATS_SQL),
     (jobs.teacher_counts_by_subject_job, use_q.TEACHER_COUNTS_SQL),
+    (req_q.access_log_rejects, req_q.ACCESS_LOG_REJECTS_SQL),
+    (doc_q.document_rejects, doc_q.DOCUMENT_REJECTS_SQL),
+    (shop_q.late_window_events, shop_q.LATE_WINDOW_EVENTS_SQL),
 ]
 
 
