@@ -23,7 +23,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 LOG_SCHEMA = "file string, line_no bigint, line string"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,15 +43,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """All rows of output ``name``, one attempt per batch, with ``batch``."""
+    """All rows of output ``name``, one attempt per batch, with ``batch``.
+
+    The attempt kept per batch is found by a small aggregate (one row per
+    batch) and a semi-join, so no batch's rows are gathered into one task.
+    """
     path = os.path.join(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch int")
     rows = spark.read.schema(f"{schema}, batch int, attempt string").parquet(path)
-    first = F.min("attempt").over(Window.partitionBy("batch"))
-    return rows.withColumn("_first", first).where(F.col("attempt") == F.col("_first")).drop(
-        "_first", "attempt"
-    )
+    kept = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(kept, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_totals(spark: SparkSession, root: str, keys: Sequence[str], sums: Sequence[str], schema: str) -> DataFrame:
