@@ -36,7 +36,7 @@ from clicklens.sinks.jdbc import write_snapshot_jdbc
 from clicklens.sources.documents import parse_documents
 from clicklens.sources.logs import access_log_rejects, parse_access_log, parse_url_log
 from clicklens.sources.ranges import parse_ip_range_lines
-from clicklens.sources.shop import parse_shop_log, shop_log_rejects
+from clicklens.sources.shop import classify_shop_lines, events_of, parse_shop_log, rejects_of
 from clicklens.sources.tables import read_log, read_table
 from clicklens.workspace import materialize, new_run_dir
 from clicklens.operators.documents import count_hits
@@ -73,8 +73,10 @@ def run_shop_reports(
     if taken:
         raise FileExistsError(f"targets exist: {taken}")
 
-    shop_log_rejects(shop_lines).write.mode("errorifexists").parquet(os.path.join(work_dir, "rejects"))
-    events = parse_shop_log(shop_lines).withColumn("ip_num", ipv4_to_number("ip"))
+    # One pass over the raw lines: validated once, deduplicated once, stored once.
+    classified = materialize(classify_shop_lines(shop_lines), os.path.join(work_dir, "classified"))
+    rejects_of(classified).write.mode("errorifexists").parquet(os.path.join(work_dir, "rejects"))
+    events = events_of(classified).withColumn("ip_num", ipv4_to_number("ip"))
     located = geolocate(events, parse_ip_range_lines(range_lines)).select(
         "product", "action", "user_id", "ts_ms", "province"
     )
@@ -252,9 +254,12 @@ def warehouse_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_table(spark, "province_counts", 20)
 
 
-def clean_events(shop_lines: DataFrame, range_lines: DataFrame) -> DataFrame:
-    """Deduplicated, typed, located events with UTC event date and hour."""
-    events = parse_shop_log(shop_lines).withColumn("ip_num", ipv4_to_number("ip"))
+def clean_events(events: DataFrame, range_lines: DataFrame) -> DataFrame:
+    """Typed, located events with UTC event date and hour.
+
+    ``events`` are deduplicated shop events (``parse_shop_log``).
+    """
+    events = events.withColumn("ip_num", ipv4_to_number("ip"))
     located = geolocate(events, parse_ip_range_lines(range_lines))
     return located.withColumn("event_date", utc_date("ts_ms")).withColumn("hour", hour_of_day("ts_ms"))
 
@@ -264,8 +269,12 @@ def run_clean_events(shop_lines: DataFrame, range_lines: DataFrame, table_path:
 
     A rerun replaces the dates it covers; rejects go to ``quarantine``.
     """
-    shop_log_rejects(shop_lines).write.mode("errorifexists").parquet(quarantine)
-    replace_partitions(clean_events(shop_lines, range_lines), table_path, "event_date")
+    classified = classify_shop_lines(shop_lines).persist()
+    try:
+        rejects_of(classified).write.mode("errorifexists").parquet(quarantine)
+        replace_partitions(clean_events(events_of(classified), range_lines), table_path, "event_date")
+    finally:
+        classified.unpersist()
 
 
 def clean_shop_events_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,6 +85,34 @@ def shop_log_rejects(logs: DataFrame) -> DataFrame:
     )
 
 
+def classify_shop_lines(logs: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Every distinct line once, validated once: events and rejects together.
+
+    Columns: ``file, line_no, reason`` (NULL for an event), ``line`` (kept
+    only for rejects, so the long raw text of valid lines is dropped before
+    the shuffle) and the event ``fields`` (NULL for rejects). Split it with
+    :func:`events_of` and :func:`rejects_of` after storing it once.
+    """
+    exprs = _event_fields(F.col("line"))
+    reason = reject_reason("line")
+    ok = reason.isNull()
+    return logs.select(
+        "file",
+        "line_no",
+        reason.alias("reason"),
+        F.when(~ok, F.col("line")).alias("line"),
+        *[F.when(ok, exprs[f]).alias(f) for f in fields],
+    ).distinct()
+
+
+def events_of(classified: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select("file", "line_no", *fields)
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
 def read_shop_events_text(spark, path: str, on_error: str = "drop") -> DataFrame:
     """Shop events from tab-separated text files, without line identities.
 

@@ -83,8 +83,17 @@ def run_log_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source).dropDuplicates(["file", "line_no"])
+
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        # Outputs of one batch read it once; lost blocks are recomputed from the files.
+        df.persist()
+        try:
+            handle_batch(df, batch_id, out_root)
+        finally:
+            df.unpersist()
+
     writer = (
-        rows.writeStream.foreachBatch(lambda df, batch_id: handle_batch(df, batch_id, out_root))
+        rows.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .queryName(f"clicklens_{uuid.uuid4().hex[:8]}")
     )
