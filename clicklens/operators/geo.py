@@ -157,17 +157,21 @@ def geolocate(
     )
     # The sweep of an overlapping library gives at most two pieces per input piece.
     rows = n_pieces * (2 if overlapping else 1)
-    bucket = F.shiftright(F.col(ip_num), shift)
+    # The join key and the bound check are never NULL: a missing address gets
+    # -1, which lies in no bucket. Nullable join columns would let the
+    # optimizer infer an IS NOT NULL filter and push the whole address
+    # parsing into the scan, where it is evaluated again for every line.
+    address = F.coalesce(F.col(ip_num), F.lit(-1))
     if rows * _ROW_OVERHEAD_BYTES + 4 * chars <= broadcast_limit_bytes:
-        left = df.withColumn("_eb", bucket)
+        left = df.withColumn("_eb", F.shiftright(address, shift))
         right = F.broadcast(table)
     else:
-        # NULL addresses never match; give them distinct negative keys so
-        # that they do not all land in one shuffle partition.
+        # Rows without an address never match; spread them over many
+        # negative keys so that they do not all land in one shuffle partition.
         spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_NULL_SPREAD))
-        left = df.withColumn("_eb", F.coalesce(bucket, spread))
+        left = df.withColumn("_eb", F.coalesce(F.shiftright(F.col(ip_num), shift), spread))
         right = table
-    cond = (F.col("_eb") == F.col("_rb")) & F.col(ip_num).between(F.col("_lo"), F.col("_hi"))
+    cond = (F.col("_eb") == F.col("_rb")) & address.between(F.col("_lo"), F.col("_hi"))
     joined = left.join(right, cond, "left")
     out = [F.col(c) for c in df.columns] + [F.col("_province").alias("province")]
     if with_hit:
