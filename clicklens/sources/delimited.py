@@ -85,3 +85,29 @@ def read_delimited(
     """Read delimited text files at ``path`` into typed columns."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     return parse_delimited(lines, sep, fields, on_error=on_error, strip_cr=strip_cr)
+
+
+def read_ip_ranges_text(spark: SparkSession, path: str) -> DataFrame:
+    """The IP range library from pipe-separated text files (see ``parse_ip_range_lines``)."""
+    from clicklens.sources.ranges import parse_ip_range_lines
+
+    return parse_ip_range_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def read_access_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Client addresses (field 1) of access-log text files; lines without it are skipped."""
+    return read_delimited(spark, path, "|", [("ip", 1, "string")], on_error="drop")
+
+
+def read_traffic_log_text(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """``subscriber, up_bytes, down_bytes`` of tab-separated usage text files."""
+    fields = [("subscriber", 1, "string"), ("up_bytes", 8, "digits"), ("down_bytes", 9, "digits")]
+    return read_delimited(spark, path, "\t", fields, on_error=on_error)
+
+
+def read_url_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """``url, subject, teacher`` of URL visit text files, one URL per line."""
+    from clicklens.functions.urls import url_subject, url_teacher
+
+    lines = spark.read.text(path).withColumnRenamed("value", "url")
+    return lines.select("url", url_subject("url").alias("subject"), url_teacher("url").alias("teacher"))

@@ -139,3 +139,37 @@ def test_synthetic_purchase_share(spark):
     events = synthesize_events(requests, seed=11, now_ms=1_800_000_000_000)
     n, buys = events.agg(F.count(F.lit(1)), F.count_if(F.col("action") == activity.BUY_LABEL)).first()
     assert n >= 10_000 and abs(buys / n - 1 / 6) <= 0.01
+
+
+def test_synthetic_events_text_round_trip(spark, small_dir, tmp_dir):
+    from clicklens.sources.shop import read_shop_events_text
+
+    out = os.path.join(tmp_dir, "events")
+    events = jobs.run_synthesize_events(read_log(spark, small_dir, "access_log"), out, 3, 1_800_000_000_000)
+    back = read_shop_events_text(spark, out, on_error="error")
+    cols = ["ip", "product", "action", "ts_ms", "user_id"]
+    assert sorted(map(tuple, back.select(*cols).collect())) == sorted(map(tuple, events.select(*cols).collect()))
+
+
+def test_text_readers(spark, tmp_dir):
+    from clicklens.sources.delimited import (
+        read_access_log_text,
+        read_ip_ranges_text,
+        read_traffic_log_text,
+        read_url_log_text,
+    )
+
+    def write(name, lines):
+        path = os.path.join(tmp_dir, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        return path
+
+    ranges = write("ranges.txt", ["1.0.1.0|1.0.3.255|16777472|16778239|亚洲|中国|福建|福州||电信|350100|China|CN|119.3|26.0", "bad"])
+    assert [tuple(r) for r in read_ip_ranges_text(spark, ranges).collect()] == [(16777472, 16778239, "福建")]
+    access = write("access.txt", ["t|1.2.3.4|GET", "-", "t|5.6.7.8"])
+    assert sorted(r.ip for r in read_access_log_text(spark, access).collect()) == ["1.2.3.4", "5.6.7.8"]
+    traffic = write("traffic.txt", ["\t".join(["0", "s1", "m", "i", "h", "c", "1", "1", "10", "20", "200"]), "short\tline"])
+    assert [tuple(r) for r in read_traffic_log_text(spark, traffic).collect()] == [("s1", 10, 20)]
+    urls = write("urls.txt", ["http://ai.learn.example/laomu", "-"])
+    assert sorted((r.subject, r.teacher) for r in read_url_log_text(spark, urls).collect() if r.subject) == [("ai", "laomu")]
