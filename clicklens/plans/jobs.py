@@ -213,7 +213,9 @@ def teacher_counts_by_subject_job(spark: SparkSession, base_dir: str) -> DataFra
     out = os.path.join(new_run_dir(spark, "teacher_counts"), "by_subject")
     counts = teacher_counts(parse_url_log(read_log(spark, base_dir, "url_log")))
     write_by_key(counts, out, "subject")
-    return spark.read.parquet(out).select("subject", "teacher", "hits")
+    # Explicit types: folder values are text, never inferred as numbers.
+    stored = spark.read.schema("teacher string, hits bigint, subject string").parquet(out)
+    return stored.select("subject", "teacher", "hits")
 
 
 def run_document_search(spark: SparkSession, docs: DataFrame, index: str, prefix: str = SEARCH_PREFIX):
@@ -287,8 +289,12 @@ def clean_shop_events_table(spark: SparkSession, base_dir: str) -> DataFrame:
         table,
         os.path.join(run, "rejects"),
     )
+    schema = (
+        "file string, line_no bigint, ip string, product string, action string, ts_ms bigint, "
+        "user_id string, ip_num bigint, province string, hour string, event_date date"
+    )
     cols = ["file", "line_no", "ip", "product", "action", "ts_ms", "user_id", "ip_num", "province", "event_date", "hour"]
-    return spark.read.parquet(table).select(*cols)
+    return spark.read.schema(schema).parquet(table).select(*cols)
 
 
 CLEAN_SHOP_EVENTS_TABLE_SQL = f"""
