@@ -68,8 +68,16 @@ def with_conversion(stats: DataFrame) -> DataFrame:
 
 
 def distinct_keys(located: DataFrame) -> DataFrame:
-    """Distinct products and provinces of located events, as ``kind, value``."""
+    """Distinct products and provinces of located events, as ``kind, value``.
+
+    One pass: each event emits its product and its province, then one
+    ``distinct``, so the events are read once.
+    """
+    keys = F.explode(
+        F.array(
+            F.struct(F.lit("product").alias("kind"), F.col("product").alias("value")),
+            F.struct(F.lit("province").alias("kind"), F.col("province").alias("value")),
+        )
+    )
     with_province = located.where(F.col("province").isNotNull())
-    products = with_province.select(F.lit("product").alias("kind"), F.col("product").alias("value"))
-    provinces = with_province.select(F.lit("province").alias("kind"), F.col("province").alias("value"))
-    return products.unionByName(provinces).distinct()
+    return with_province.select(keys.alias("k")).select("k.kind", "k.value").distinct()
