@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,15 +94,21 @@ def run_shop_reports(
         ),
         "recommendations": (recommend.recommend(activity.user_product_stats(located)), None, None),
     }
-    counts = {}
-    for name, (df, key, dim) in outputs.items():
+    def produce(name: str) -> int:
         # Each result is stored once; the text lines and the count read it.
+        df, key, dim = outputs[name]
         kept = materialize(df, os.path.join(work_dir, name))
         if key is None:
             write_pair_lines(kept, targets[name])
         else:
             write_ranked_text(kept, targets[name], key, dim)
-        counts[name] = kept.count()
+        return kept.count()
+
+    # The four outputs are independent Spark jobs; submitting them together
+    # lets the scheduler overlap them instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(produce, name) for name in outputs}
+        counts = {name: future.result() for name, future in futures.items()}
     return spark.createDataFrame(
         [(name, int(counts[name])) for name in OUTPUT_NAMES], "output string, lines bigint"
     )
