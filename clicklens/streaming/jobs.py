@@ -136,7 +136,7 @@ LATE_SCHEMA = "file string, line_no bigint, product string, action string, ts_ms
 
 
 def window_rows(events: DataFrame) -> DataFrame:
-    """Events with ``window_start`` (ms) and whether they arrived in time.
+    """Events with ``window_start`` (ms), arrival hour and whether they arrived in time.
 
     An event counts when the hour named by its file path starts before
     its window's start plus CLOSE_AFTER_HOURS hours. The rule depends only
@@ -145,17 +145,54 @@ def window_rows(events: DataFrame) -> DataFrame:
     start = utc_hour_start_ms("ts_ms")
     arrival = arrival_hour_ms("file")
     on_time = F.coalesce(arrival < start + F.lit(CLOSE_AFTER_HOURS * MS_PER_HOUR), F.lit(False))
-    return events.withColumn("_start_ms", start).withColumn("on_time", on_time)
+    return (
+        events.withColumn("_start_ms", start)
+        .withColumn("_arrival_ms", arrival)
+        .withColumn("on_time", on_time)
+    )
+
+
+PROGRESS_SCHEMA = "arrival_ms bigint"
+CLOSE_MS = CLOSE_AFTER_HOURS * MS_PER_HOUR
+
+
+def _emit_closed_windows(spark: SparkSession, staged: DataFrame, root: str, batch_id: int) -> None:
+    """Emit, once, the windows that this batch closed.
+
+    A window closes when an arrival hour at or after its start plus
+    CLOSE_AFTER_HOURS has been seen; no later event can count in it, so
+    its counts are final. Progress (the latest arrival hour) is one row
+    per batch.
+    """
+    before = read_output(spark, root, "progress", PROGRESS_SCHEMA).where(F.col("batch") < batch_id)
+    prev = before.agg(F.max("arrival_ms")).first()[0]
+    seen = staged.agg(F.max("_arrival_ms")).first()[0]
+    known = [v for v in (prev, seen) if v is not None]
+    latest = max(known) if known else None
+    progress = spark.createDataFrame([(latest,)], PROGRESS_SCHEMA)
+    write_batch_output(progress, root, "progress", batch_id)
+    if latest is None or (prev is not None and latest <= prev):
+        return
+    start = F.unix_millis(F.col("window_start"))
+    closing = start + F.lit(CLOSE_MS) <= F.lit(latest)
+    if prev is not None:
+        closing = closing & (start + F.lit(CLOSE_MS) > F.lit(prev))
+    totals = read_hourly_windows(spark, root).where(closing)
+    write_batch_output(totals, root, "emitted", batch_id)
 
 
 def run_hourly_windows_stream(spark, source, checkpoint, out_root, **kw) -> None:
     def handle(rows: DataFrame, batch_id: int, root: str) -> None:
-        staged = window_rows(parse_shop_log(rows))
-        counted = staged.where("on_time").withColumn("window_start", ms_to_timestamp("_start_ms"))
-        delta = activity.action_counts(counted, ["product", "window_start"])
-        write_batch_output(delta, root, "changes", batch_id)
-        late = staged.where(~F.col("on_time")).select(*LATE_SCHEMA_COLUMNS)
-        write_batch_output(late, root, "late", batch_id)
+        staged = window_rows(parse_shop_log(rows)).persist()
+        try:
+            counted = staged.where("on_time").withColumn("window_start", ms_to_timestamp("_start_ms"))
+            delta = activity.action_counts(counted, ["product", "window_start"])
+            write_batch_output(delta, root, "changes", batch_id)
+            late = staged.where(~F.col("on_time")).select(*LATE_SCHEMA_COLUMNS)
+            write_batch_output(late, root, "late", batch_id)
+            _emit_closed_windows(spark, staged, root, batch_id)
+        finally:
+            staged.unpersist()
 
     run_log_stream(spark, source, checkpoint, out_root, handle, **kw)
 
@@ -181,6 +218,11 @@ FROM w WHERE arrival_ms < start_ms + {CLOSE_AFTER_HOURS} * 3600000 GROUP BY ALL
 """
 
 
+def read_emitted_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Windows emitted once closed, with their final counts."""
+    return read_output(spark, out_root, "emitted", WINDOW_SCHEMA).drop("batch")
+
+
 def read_late_events(spark: SparkSession, out_root: str) -> DataFrame:
     """Events that arrived after their window closed (the side output)."""
     return read_output(spark, out_root, "late", LATE_SCHEMA).drop("batch")

@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from clicklens.operators import activity
 from clicklens.functions.ipv4 import ipv4_to_number
@@ -78,12 +79,20 @@ def test_hourly_windows_and_late_side_output(spark, small_dir, tmp_dir):
     assert bag(sj.read_hourly_windows(spark, out).collect()) == bag(want.collect())
     late = sj.read_late_events(spark, out)
     assert late.count() == staged.where("not on_time").count() > 0
+    # Closed windows are emitted once, with their final counts.
+    final = bag(sj.read_hourly_windows(spark, out).collect())
+    emitted = sj.read_emitted_windows(spark, out).collect()
+    assert len(emitted) > 0 and not (bag(emitted) - final)
+    assert len({(r.product, r.window_start) for r in emitted}) == len(emitted)
+    last = staged.agg(F.max("_arrival_ms")).first()[0]
+    closed = want.where(F.unix_millis("window_start") + sj.CLOSE_MS <= last)
+    assert bag(emitted) == bag(closed.collect())
 
 
 def test_traffic_and_teacher_streams_ignore_redelivery(spark, small_dir, tmp_dir):
-    for name, run, read, batch in (
-        ("traffic_log", sj.run_traffic_stream, sj.read_traffic_totals, None),
-        ("url_log", sj.run_teacher_stream, sj.read_teacher_counts, None),
+    for name, run, read in (
+        ("traffic_log", sj.run_traffic_stream, sj.read_traffic_totals),
+        ("url_log", sj.run_teacher_stream, sj.read_teacher_counts),
     ):
         paths = stage_files(spark, small_dir, os.path.join(tmp_dir, name, "staged"), name=name, n_files=3)
         src, ckpt, out = (os.path.join(tmp_dir, name, x) for x in ("src", "ckpt", "out"))
