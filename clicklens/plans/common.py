@@ -56,7 +56,7 @@ shop_split AS (
 ),
 events AS (
   SELECT file, line_no, f[1] AS ip, f[2] AS product, f[3] AS action,
-         CAST(f[4] AS BIGINT) AS ts_ms, f[5] AS user_id
+         TRY_CAST(f[4] AS BIGINT) AS ts_ms, f[5] AS user_id
   FROM shop_split
   WHERE len(f) >= 5 AND regexp_full_match(f[4], '[0-9]{1,18}')
 )"""

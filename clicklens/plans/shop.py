@@ -188,6 +188,18 @@ FROM stats
 """
 
 
+def product_hour_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report 3 counts with the share of purchases among all events."""
+    return activity.with_conversion(_hour_stats(spark, base_dir)).select(
+        "product", "hour", "buys", "views", "conversion"
+    )
+
+
+PRODUCT_HOUR_CONVERSION_SQL = f"""{_PRODUCT_HOUR_STATS}
+SELECT product, hour, buys, views, CAST(buys AS DOUBLE) / (buys + views) AS conversion FROM stats
+"""
+
+
 def daily_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buys and views per product and UTC calendar day of the event time."""
     events = shop_events(spark, base_dir, ("product", "action", "ts_ms"))

@@ -72,6 +72,8 @@ CASES = [
     (req_q.access_log_rejects, req_q.ACCESS_LOG_REJECTS_SQL),
     (doc_q.document_rejects, doc_q.DOCUMENT_REJECTS_SQL),
     (shop_q.late_window_events, shop_q.LATE_WINDOW_EVENTS_SQL),
+    (use_q.traffic_rejects_by_reason, use_q.TRAFFIC_REJECTS_BY_REASON_SQL),
+    (shop_q.product_hour_conversion, shop_q.PRODUCT_HOUR_CONVERSION_SQL),
 ]
 
 
