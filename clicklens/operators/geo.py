@@ -134,19 +134,24 @@ def lookup_table(ranges: DataFrame, shift: int = DEFAULT_SHIFT, overlapping: boo
     )
 
 
-def geolocate(
-    df: DataFrame,
+class RangeLookup:
+    """A prepared lookup table of an IP range library and how to join it."""
+
+    def __init__(self, table: DataFrame, broadcast: bool, shift: int):
+        self.table = table
+        self.broadcast = broadcast
+        self.shift = shift
+
+
+def prepare_lookup(
     ranges: DataFrame,
-    ip_num: str = "ip_num",
     shift: int = DEFAULT_SHIFT,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-    with_hit: bool = False,
-) -> DataFrame:
-    """Add ``province`` of the range holding ``ip_num``; every row is kept once.
+) -> RangeLookup:
+    """Profile the library once and build its disjoint lookup table.
 
-    ``province`` is NULL when ``ip_num`` is NULL, no range holds it, or the
-    winning range has no province. With ``with_hit``, a boolean ``range_hit``
-    tells whether any range held the address.
+    Jobs that locate many inputs with one library (a stream's batches)
+    prepare it once and pass it to :func:`geolocate`.
     """
     overlapping, n_pieces, chars = _profile(ranges, shift)
     table = lookup_table(ranges, shift, overlapping).select(
@@ -157,20 +162,42 @@ def geolocate(
     )
     # The sweep of an overlapping library gives at most two pieces per input piece.
     rows = n_pieces * (2 if overlapping else 1)
+    fits = rows * _ROW_OVERHEAD_BYTES + 4 * chars <= broadcast_limit_bytes
+    return RangeLookup(table, fits, shift)
+
+
+def geolocate(
+    df: DataFrame,
+    ranges: DataFrame | RangeLookup,
+    ip_num: str = "ip_num",
+    shift: int = DEFAULT_SHIFT,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    with_hit: bool = False,
+) -> DataFrame:
+    """Add ``province`` of the range holding ``ip_num``; every row is kept once.
+
+    ``ranges`` is the library (``start_num, end_num, province``) or a
+    :class:`RangeLookup` prepared from it. ``province`` is NULL when
+    ``ip_num`` is NULL, no range holds it, or the winning range has no
+    province. With ``with_hit``, a boolean ``range_hit`` tells whether any
+    range held the address.
+    """
+    lookup = ranges if isinstance(ranges, RangeLookup) else prepare_lookup(ranges, shift, broadcast_limit_bytes)
+    shift = lookup.shift
     # The join key and the bound check are never NULL: a missing address gets
     # -1, which lies in no bucket. Nullable join columns would let the
     # optimizer infer an IS NOT NULL filter and push the whole address
     # parsing into the scan, where it is evaluated again for every line.
     address = F.coalesce(F.col(ip_num), F.lit(-1))
-    if rows * _ROW_OVERHEAD_BYTES + 4 * chars <= broadcast_limit_bytes:
+    if lookup.broadcast:
         left = df.withColumn("_eb", F.shiftright(address, shift))
-        right = F.broadcast(table)
+        right = F.broadcast(lookup.table)
     else:
         # Rows without an address never match; spread them over many
         # negative keys so that they do not all land in one shuffle partition.
         spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_NULL_SPREAD))
         left = df.withColumn("_eb", F.coalesce(F.shiftright(F.col(ip_num), shift), spread))
-        right = table
+        right = lookup.table
     cond = (F.col("_eb") == F.col("_rb")) & address.between(F.col("_lo"), F.col("_hi"))
     joined = left.join(right, cond, "left")
     out = [F.col(c) for c in df.columns] + [F.col("_province").alias("province")]

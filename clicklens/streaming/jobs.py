@@ -10,6 +10,7 @@ folder and return the result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.clock import MS_PER_HOUR, arrival_hour_ms, ms_to_timestamp, utc_hour_start_ms
 from clicklens.functions.ipv4 import ipv4_to_number
 from clicklens.operators import activity
-from clicklens.operators.geo import geolocate
+from clicklens.operators.geo import geolocate, prepare_lookup
 from clicklens.operators.usage import teacher_counts, traffic_totals
 from clicklens.plans.common import BUYS_VIEWS, RANGES_CTE, SHOP_EVENTS_CTE, UTC_HOUR_EXPR, located_cte
 from clicklens.plans.requests import province_hits
@@ -26,7 +27,7 @@ from clicklens.sources.ranges import parse_ip_range_lines
 from clicklens.sources.shop import parse_shop_log, shop_log_rejects
 from clicklens.sources.tables import stream_source, table_path
 from clicklens.streaming.runner import read_output, read_totals, run_log_stream, write_batch_output
-from clicklens.workspace import new_run_dir
+from clicklens.workspace import materialize, new_run_dir
 
 # Hours after a window's start at which it closes: its hour plus two.
 CLOSE_AFTER_HOURS = 3
@@ -42,8 +43,16 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 PRODUCT_PROVINCE_SCHEMA = "product string, province string, buys bigint, views bigint"
 
 
+def _stored_lookup(spark: SparkSession, range_lines: DataFrame, out_root: str):
+    """The range lookup prepared once per run and stored next to the outputs."""
+    lookup = prepare_lookup(parse_ip_range_lines(range_lines))
+    path = os.path.join(out_root, "lookup", uuid.uuid4().hex)
+    lookup.table = materialize(lookup.table, path)
+    return lookup
+
+
 def run_product_province_stream(spark, source, range_lines: DataFrame, checkpoint, out_root, **kw) -> None:
-    ranges = parse_ip_range_lines(range_lines)
+    ranges = _stored_lookup(spark, range_lines, out_root)
 
     def handle(rows: DataFrame, batch_id: int, root: str) -> None:
         write_batch_output(shop_log_rejects(rows), root, "rejects", batch_id)
@@ -78,7 +87,7 @@ PROVINCE_HITS_SCHEMA = "province string, hits bigint"
 
 
 def run_province_hits_stream(spark, source, range_lines: DataFrame, checkpoint, out_root, **kw) -> None:
-    ranges = parse_ip_range_lines(range_lines)
+    ranges = _stored_lookup(spark, range_lines, out_root)
 
     def handle(rows: DataFrame, batch_id: int, root: str) -> None:
         requests = parse_access_log(rows).withColumn("ip_num", ipv4_to_number("ip"))
