@@ -197,7 +197,10 @@ def geolocate(
         # negative keys so that they do not all land in one shuffle partition.
         spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_NULL_SPREAD))
         left = df.withColumn("_eb", F.coalesce(F.shiftright(F.col(ip_num), shift), spread))
-        right = lookup.table
+        # Measured too large to broadcast: keep the optimizer's size estimate
+        # from broadcasting it anyway; a sort-merge join lets adaptive
+        # execution split a hot bucket.
+        right = lookup.table.hint("shuffle_merge")
     cond = (F.col("_eb") == F.col("_rb")) & address.between(F.col("_lo"), F.col("_hi"))
     joined = left.join(right, cond, "left")
     out = [F.col(c) for c in df.columns] + [F.col("_province").alias("province")]

@@ -269,3 +269,18 @@ def test_history_dedup_and_merge_idempotent(spark):
     for table in (once, twice):
         assert {(r.chengshi, str(r.time), r.shuliang) for r in table.collect()} == want
     assert dedup_history(history).count() == 3
+
+
+def test_geolocate_shuffle_path_on_dirty_tables(spark, odd_dir):
+    """Beyond the broadcast limit both sides shuffle on the bucket; same rows."""
+    from clicklens.functions.ipv4 import ipv4_to_number
+    from clicklens.plans.common import range_library, shop_events
+
+    events = shop_events(spark, odd_dir, ("ip",)).withColumn("ip_num", ipv4_to_number("ip"))
+    ranges = range_library(spark, odd_dir)
+    shuffled = geolocate(events, ranges, broadcast_limit_bytes=0, with_hit=True)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    broadcast = geolocate(events, ranges, with_hit=True)
+    key = str
+    assert sorted(map(tuple, shuffled.collect()), key=key) == sorted(map(tuple, broadcast.collect()), key=key)
