@@ -281,7 +281,8 @@ def run_clean_events(shop_lines: DataFrame, range_lines: DataFrame, table_path:
     classified = classify_shop_lines(shop_lines).persist()
     try:
         rejects_of(classified).write.mode("errorifexists").parquet(quarantine)
-        replace_partitions(clean_events(events_of(classified), range_lines), table_path, "event_date")
+        located = clean_events(events_of(classified), range_lines)
+        replace_partitions(located, table_path, "event_date", spread_by=["file", "line_no"])
     finally:
         classified.unpersist()
 
