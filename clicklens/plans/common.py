@@ -9,7 +9,6 @@ the tables; the tests compare each query with its SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklens.functions.ipv4 import ipv4_to_number
 from clicklens.operators.geo import geolocate
@@ -41,10 +40,6 @@ def located_requests(spark: SparkSession, base_dir: str, with_hit: bool = False)
     return geolocate(requests, range_library(spark, base_dir), with_hit=with_hit)
 
 
-def with_province_only(located: DataFrame) -> DataFrame:
-    return located.where(F.col("province").isNotNull())
-
-
 # --- Reference SQL fragments (DuckDB), used inside WITH clauses. ---
 
 # Valid shop events, one per distinct (file, line_no).

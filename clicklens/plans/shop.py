@@ -25,7 +25,6 @@ from clicklens.plans.common import (
     located_cte,
     located_shop_events,
     shop_events,
-    with_province_only,
 )
 from clicklens.sources.shop import shop_log_rejects as _shop_rejects
 from clicklens.sources.tables import read_log
