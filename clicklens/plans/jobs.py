@@ -233,7 +233,7 @@ def run_document_search(spark: SparkSession, docs: DataFrame, index: str, prefix
 
 
 def document_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every field of every document of the first index matching 'this'."""
+    """Every field of every document of the searched index that matches 'this'."""
     docs = parse_documents(read_table(spark, base_dir, "doc_index"))
     return document_fields_of_hits(docs, SEARCH_INDEX, SEARCH_PREFIX)
 
