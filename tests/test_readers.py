@@ -198,10 +198,12 @@ def test_document_bodies(spark):
         ("d6", "i", "[1, 2]"),
         ("d1", "i", '{"one": 1, "two": 2, "three": 3}'),
         ("d7", "i", '\n\t {"x": "y"}'),
+        ("d8", "i", '{"a": 1, "a": 2}'),  # a repeated key keeps its last value
     ]
     docs = parse_documents(spark.createDataFrame(rows, "doc_id string, index_name string, body string"))
     got = {r.doc_id: r.fields for r in docs.collect()}
-    assert sorted(got) == ["d1", "d2", "d3", "d4", "d7"]
+    assert sorted(got) == ["d1", "d2", "d3", "d4", "d7", "d8"]
+    assert got["d8"] == {"a": "2"}
     assert got["d1"] == {"one": "1", "two": "2", "three": "3"}
     assert got["d3"] == {"a": None, "b": '[1,2.5,"x"]', "c": '{"k":"é"}', "d": "true", "e": "xé"}
     assert got["d4"] == {}
