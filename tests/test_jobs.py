@@ -173,3 +173,27 @@ def test_text_readers(spark, tmp_dir):
     assert [tuple(r) for r in read_traffic_log_text(spark, traffic).collect()] == [("s1", 10, 20)]
     urls = write("urls.txt", ["http://ai.learn.example/laomu", "-"])
     assert sorted((r.subject, r.teacher) for r in read_url_log_text(spark, urls).collect() if r.subject) == [("ai", "laomu")]
+
+
+def test_warehouse_preview_rows_come_from_the_table(spark, odd_dir):
+    preview = jobs.warehouse_preview_job(spark, odd_dir)
+    assert preview.columns == ["chengshi", "shuliang", "time"]
+    table = spark.read.parquet(os.path.join(odd_dir, "province_counts.parquet"))
+    rows = preview.collect()
+    assert len(rows) == min(20, table.count())
+    stored = {tuple(r) for r in table.collect()}
+    assert all(tuple(r) in stored for r in rows)
+
+
+def test_teacher_counts_laid_out_one_folder_per_subject(spark, small_dir):
+    from clicklens.sources.logs import parse_url_log
+
+    counts = jobs.teacher_counts_by_subject_job(spark, small_dir)
+    subjects = {r.subject for r in counts.select("subject").distinct().collect()}
+    first_file = counts.inputFiles()[0].split(":", 1)[1]
+    root = first_file.rsplit("/subject=", 1)[0]
+    folders = {name.split("=", 1)[1] for name in os.listdir(root) if name.startswith("subject=")}
+    assert folders == subjects
+    visits = parse_url_log(read_log(spark, small_dir, "url_log"))
+    keyed = visits.where("subject IS NOT NULL AND teacher IS NOT NULL").count()
+    assert counts.agg(F.sum("hits")).first()[0] == keyed
