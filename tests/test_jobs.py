@@ -197,3 +197,16 @@ def test_teacher_counts_laid_out_one_folder_per_subject(spark, small_dir):
     visits = parse_url_log(read_log(spark, small_dir, "url_log"))
     keyed = visits.where("subject IS NOT NULL AND teacher IS NOT NULL").count()
     assert counts.agg(F.sum("hits")).first()[0] == keyed
+
+
+def test_document_search_reports_hit_count(spark, odd_dir):
+    from clicklens.plans import documents as doc_q
+    from clicklens.sources.documents import parse_documents
+    from clicklens.sources.tables import read_table
+
+    docs = parse_documents(read_table(spark, odd_dir, "doc_index"))
+    n_hits, fields = jobs.run_document_search(spark, docs, doc_q.SEARCH_INDEX)
+    per_index = dict(doc_q.count_search_hits(spark, odd_dir).collect())
+    assert n_hits == per_index.get(doc_q.SEARCH_INDEX, 0) > 0
+    assert fields.select("doc_id").distinct().count() == n_hits
+    assert jobs.run_document_search(spark, docs, "no_such_index")[0] == 0
