@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import mixing, packing
+from clicklens.llm import mixing, packing, quality, toxicity
 from clicklens.sources.tables import read_table
 
 
@@ -27,3 +27,32 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "context", "step",
     )
+
+
+def _fold(folds: int):
+    """Which of ``folds`` parts a document belongs to, by its id written as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of fold 2 of 4 are held out of the training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    model = toxicity.train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return _scores(docs, held_out, toxicity.toxicity(F.col("text"), docs, model))
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document; labels of fold 0 of 5 are held out of the training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    model = quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return _scores(docs, held_out, quality.quality(F.col("text"), docs, model))
+
+
+def _scores(docs: DataFrame, held_out, score) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
