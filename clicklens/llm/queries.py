@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import mixing, packing, quality, toxicity
+from clicklens.llm import mixing, neardup, packing, quality, toxicity
 from clicklens.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def _scores(docs: DataFrame, held_out, score) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return neardup.near_duplicates(read_table(spark, base_dir, "documents"))
