@@ -55,3 +55,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder of ``job`` and read back."""
+    return materialize(df, os.path.join(new_run_dir(df.sparkSession, job), "table"))
