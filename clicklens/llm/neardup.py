@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.shingles import mix
+from clicklens.llm.shingles import STEP, Bag, mix
 from clicklens.llm.similar import similar_groups
 
 # Texts of similarity 0.8 share at least one of 16 bands of 4 components with a
@@ -23,40 +23,40 @@ from clicklens.llm.similar import similar_groups
 BANDS = 16
 BAND_SIZE = 4
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64(0xFFFFFFFF)
 _UNIT = 2.0**-53
 
 
-def bag_minhash(
-    shingles: np.ndarray, counts: np.ndarray, size: int = BANDS * BAND_SIZE
-) -> np.ndarray:
-    """The earliest point of each of ``size`` components of a bag that isn't empty."""
-    process, width, owned = [mix(shingles)], [np.ones(len(shingles))], [np.ones(len(shingles))]
+def bag_minhash(bags: list[Bag], size: int = BANDS * BAND_SIZE) -> np.ndarray:
+    """The earliest point of each of ``size`` components, a row for each bag.
+
+    An empty bag has no points: its row is infinite.
+    """
+    shingles, counts = map(np.concatenate, zip(*bags))
+    owner = np.repeat(np.arange(len(bags)), [len(bag[0]) for bag in bags])
+    process, width, share, bag = [mix(shingles)], [np.ones(len(owner))], [np.ones(len(owner))], [owner]
     low = 1
     while len(more := np.flatnonzero(counts > low)):
         process.append(mix(shingles[more] ^ np.uint64(low)))
         width.append(np.full(len(more), float(low)))
-        owned.append(np.minimum(1.0, (counts[more] - low) / low))
+        share.append(np.minimum(1.0, (counts[more] - low) / low))
+        bag.append(owner[more])
         low *= 2
-    process, width, owned = map(np.concatenate, (process, width, owned))
-    earliest = np.full(size, np.inf)
+    process, width, share, bag = map(np.concatenate, (process, width, share, bag))
+    earliest = np.full(len(bags) * size, np.inf)
     time = np.zeros(len(process))
-    drawn = 0
+    number = np.array([STEP])
     while len(process):
-        points = max(1, 2 * size // len(process))
-        number = np.arange(drawn + 1, drawn + points + 1, dtype=np.uint64) * _STEP
-        draw = mix(process[:, None] + number)
-        gap = -np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * _UNIT) / width[:, None]
-        at = time[:, None] + np.cumsum(gap, axis=1)
-        place = mix(draw ^ _STEP)
-        level = (place >> np.uint64(32)).astype(float) * 2.0**-32
-        own = level < owned[:, None]
-        np.minimum.at(earliest, (place[own] & np.uint64(0xFFFFFFFF)) % np.uint64(size), at[own])
-        time = at[:, -1]
-        drawn += points
-        on = time < earliest.max()
-        process, width, owned, time = process[on], width[on], owned[on], time[on]
-    return earliest
+        draw = mix(process + number)
+        number += STEP
+        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * _UNIT) / width
+        on = time < earliest.reshape(-1, size).max(axis=1)[bag]
+        process, width, share, bag, time = (x[on] for x in (process, width, share, bag, time))
+        place = mix(draw[on] ^ STEP)
+        own = (place >> np.uint64(32)).astype(float) * 2.0**-32 < share
+        part = bag[own] * size + ((place[own] & _LOW) % np.uint64(size)).astype(np.int64)
+        np.minimum.at(earliest, part, time[own])
+    return earliest.reshape(-1, size)
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, least: float = 0.8) -> DataFrame:

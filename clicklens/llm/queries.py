@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import mixing, neardup, packing, quality, toxicity
+from clicklens.llm import mixing, neardup, packing, passages, quality, toxicity
 from clicklens.sources.tables import read_table
 
 
@@ -61,3 +61,9 @@ def _scores(docs: DataFrame, held_out, score) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return neardup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    cut = passages.cut_passages(read_table(spark, base_dir, "documents"))
+    return cut.select("row.doc_id", "passages", F.length("text").alias("n_chars"), "text")

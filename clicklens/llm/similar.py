@@ -18,11 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.shingles import bag_similarity, mix, shingle_bag, words
+from clicklens.llm.shingles import Bag, bag_of, bag_similarity, bags, chunks, hashed_words, mix
 from clicklens.operators.components import connected_components
 from clicklens.workspace import stored
 
-Signature = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From bags to a row of numbers for each.
+Signature = Callable[[list[Bag]], np.ndarray]
 
 # Expected leaders per bucket in each turn after the first; in the last all lead.
 TURNS = (4, 64, None)
@@ -37,23 +38,22 @@ def signed(texts: DataFrame, signature: Signature, bands: int, shingle: int) ->
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            same, rows = [], []
-            for text in frame["text"]:
-                tokens = words(text)
-                key = xxhash.xxh3_128_digest(" ".join(tokens) if tokens else "\0" + (text or ""))
-                same.append(np.frombuffer(key, np.int64))
-                bag = shingle_bag(tokens, shingle)
-                if len(bag[0]):
-                    parts = signature(*bag).view(np.uint64).reshape(bands, -1)
-                    band = np.arange(1, bands + 1, dtype=np.uint64)
-                    for part in parts.T:
-                        band = mix(band * np.uint64(31) + part)
-                    rows.append(band.view(np.int64))
-                else:
-                    rows.append(None)
-            same = np.array(same).reshape(-1, 2)
+            same, found = [], []
+            for part in chunks(frame["text"]):
+                hashes, bounds = hashed_words(part)
+                for text, start, end in zip(part, bounds[:-1], bounds[1:]):
+                    content = hashes[start:end].tobytes() if end > start else "\0" + text
+                    same.append(np.frombuffer(xxhash.xxh3_128_digest(content), np.int64))
+                points = signature(bags(hashes, bounds, shingle)).view(np.uint64)
+                points = points.reshape(len(part), bands, -1)
+                band = np.arange(1, bands + 1, dtype=np.uint64) + np.zeros_like(points[:, :, 0])
+                for component in range(points.shape[2]):
+                    band = mix(band * np.uint64(31) + points[:, :, component])
+                band = band.view(np.int64)
+                found += [b if end > start else None for b, start, end in zip(band, bounds[:-1], bounds[1:])]
+            same = np.array(same, np.int64).reshape(-1, 2)
             yield pd.DataFrame(
-                {"id": frame["id"], "same_a": same[:, 0], "same_b": same[:, 1], "bands": rows}
+                {"id": frame["id"], "same_a": same[:, 0], "same_b": same[:, 1], "bands": found}
             )
 
     return texts.select("id", "text").mapInPandas(
@@ -70,9 +70,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, least: float) ->
         for a, b in zip(left, right):
             if a is not last:
                 if a != last:
-                    bag = shingle_bag(words(a), shingle)
+                    bag = bag_of(a, shingle)
                 last = a
-            found.append(bag_similarity(bag, shingle_bag(words(b), shingle)) >= least)
+            found.append(bag_similarity(bag, bag_of(b, shingle)) >= least)
         return pd.Series(found, dtype=bool)
 
     return (
