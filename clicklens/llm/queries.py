@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import mixing, neardup, packing, passages, quality, toxicity
+from clicklens.llm import fingerprints, html, mixing, neardup, packing, passages, quality, toxicity
 from clicklens.sources.tables import read_table
 
 
@@ -67,3 +67,17 @@ def cut_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     cut = passages.cut_passages(read_table(spark, base_dir, "documents"))
     return cut.select("row.doc_id", "passages", F.length("text").alias("n_chars"), "text")
+
+
+def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, base_dir, "pages")
+    text = html.extract(F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document, of its edited text, and their likeness."""
+    return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))
