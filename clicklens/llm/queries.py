@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import fingerprints, html, mixing, neardup, packing, passages, quality, toxicity
+from clicklens.llm import fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, toxicity
 from clicklens.sources.tables import read_table
 
 
@@ -81,3 +81,9 @@ def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document, of its edited text, and their likeness."""
     return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
