@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, toxicity
+from clicklens.llm import fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, repeats, toxicity
 from clicklens.sources.tables import read_table
 
 
@@ -87,3 +87,13 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = read_table(spark, base_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur twice."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

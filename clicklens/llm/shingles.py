@@ -48,7 +48,7 @@ def chunks(texts: Sequence[str | None]) -> Iterator[list[str]]:
         yield held
 
 
-def _powers_to(size: int) -> list[np.ndarray]:
+def powers_to(size: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse for at least ``size`` places."""
     if not _powers or len(_powers[0]) < size:
         inverse = pow(_BASE, -1, 1 << 64)
@@ -65,7 +65,7 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = _IN_WORD[data]
     turns = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = turns[::2], turns[1::2]
-    up, down = _powers_to(len(data))
+    up, down = powers_to(len(data))
     # Differences of these sums are polynomials of each word's bytes, times a power of
     # the base that the word's place gives.
     sums = np.cumsum(data * up[: len(data)])
