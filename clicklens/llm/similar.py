@@ -1,11 +1,12 @@
 """Linking texts whose signatures collide and whose shingles overlap enough.
 
 The steps that near-duplicate search shares whatever its signature: texts with the
-same words are one item; items meet in buckets, one for each band of the signature;
-in a bucket the members are compared with one of them, and those that it did not
-link are compared with more members in later turns, until every pair of members that
-is not yet connected has been compared. So no link is lost within a bucket, and yet a
-bucket of thousands of copies costs a comparison per member, not per pair.
+same words are one item; items meet in buckets, one for each band of the signature.
+In each bucket one member leads and is compared with the others: the member that
+meets the most others in all its buckets, which among edited copies is their source.
+In the next turn a member leads that no leader has been linked to, and so on while
+turns find new links. A bucket of thousands of copies so costs a comparison per member
+and turn, not one per pair.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ from clicklens.workspace import stored
 # From bags to a row of numbers for each.
 Signature = Callable[[list[Bag]], np.ndarray]
 
-# Expected leaders per bucket in each turn after the first; in the last all lead.
-TURNS = (4, 64, None)
-
 
 def signed(texts: DataFrame, signature: Signature, bands: int, shingle: int) -> DataFrame:
     """Rows of ``id, text`` as ``id, same_a, same_b, bands``.
@@ -101,69 +99,60 @@ def similar_groups(
     members = items.select("item", F.posexplode("bands")).select(
         F.xxhash64("pos", "col").alias("bucket"), "item"
     )
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("item").alias("leader"))
-        .where("size > 1")
-    )
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "similar")
-    candidates = members.select(F.col("item").alias("id")).distinct()
-    compared = stored(texts.join(candidates, "id", "left_semi"), "similar")
-
-    pairs = members.where("item <> leader").select(
-        F.col("leader").alias("a"), F.col("item").alias("b")
+    meets = members.groupBy("item").agg(F.sum("size").alias("meets"))
+    compared = stored(
+        texts.join(meets.select(F.col("item").alias("id")), "id", "left_semi"), "similar"
     )
-    tried = stored(pairs.distinct(), "similar")
-    links = stored(_verified(tried, compared, shingle, least), "similar")
-    groups = connected_components(links)
-    for leaders in TURNS:
-        pairs = _unconnected(members, groups, leaders).join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "similar")
-        if pairs.isEmpty():
-            continue
-        found = stored(_verified(pairs, compared, shingle, least), "similar")
-        tried = tried.unionByName(pairs)
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(links)
+    members = stored(members.select("bucket", "item").join(meets, "item"), "similar")
 
-    named = items.select("same_a", "same_b", "item").join(
-        groups.withColumnRenamed("node", "item"), "item", "left"
-    )
+    links = led = groups = None
+    while True:
+        pairs = stored(_turn(members, groups, led), "similar")
+        found = stored(_verified(pairs, compared, shingle, least), "similar")
+        if found.isEmpty():
+            break
+        leaders = pairs.select(F.col("a").alias("item"))
+        led = leaders if led is None else led.unionByName(leaders)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links)
+
+    items = items.select("same_a", "same_b", "item")
+    named = items.withColumn("group", F.col("item")) if groups is None else _placed(items, groups)
     return marked.select("id", "same_a", "same_b").join(
-        named.select("same_a", "same_b", F.coalesce("component", "item").alias("group")),
-        ["same_a", "same_b"],
+        named.select("same_a", "same_b", "group"), ["same_a", "same_b"]
     ).select("id", "group")
 
 
-def _unconnected(members: DataFrame, groups: DataFrame, leaders: int | None) -> DataFrame:
-    """Pairs of bucket members in different groups, one of them a leader.
+def _placed(items: DataFrame, groups: DataFrame) -> DataFrame:
+    """``items`` with the ``group`` of each ``item``, which is its own while it has no link."""
+    return (
+        items.join(groups.withColumnRenamed("node", "item"), "item", "left")
+        .withColumn("group", F.coalesce("component", "item"))
+        .drop("component")
+    )
+
 
-    Leaders come from outside the bucket's most common group, about as many as asked
-    for, or all.
+def _turn(members: DataFrame, groups: DataFrame | None, led: DataFrame | None) -> DataFrame:
+    """``a, b``: the next leader of each bucket and every member outside its group.
+
+    Groups that a leader came from have none again.
     """
-    placed = members.join(groups.withColumnRenamed("node", "item"), "item", "left").select(
-        "bucket", "item", F.coalesce("component", "item").alias("group")
-    )
-    mixed = (
+    if groups is None:
+        placed = members.select("*", F.col("item").alias("group"), F.lit(None).alias("settled"))
+    else:
+        settled = _placed(led.distinct(), groups).select("group", F.lit(True).alias("settled"))
+        placed = _placed(members, groups).join(settled.distinct(), "group", "left")
+    rank = F.struct("meets", (-F.col("item")).alias("order"), "item", "group")
+    leaders = (
         placed.groupBy("bucket")
-        .agg(
-            F.min("group").alias("low"), F.max("group").alias("high"),
-            F.mode("group").alias("main"), F.count(F.lit(1)).alias("size"),
-        )
-        .where("low <> high")
-        .select("bucket", "main", "size")
-    )
-    placed = placed.join(mixed, "bucket")
-    lead = F.col("group") != F.col("main")
-    if leaders:
-        lead &= F.pmod(F.xxhash64("item"), F.col("size")) < leaders
-    ahead = placed.where(lead).select(
-        "bucket", F.col("item").alias("leader"), F.col("group").alias("leader_group")
+        .agg(F.max(F.when(F.col("settled").isNull(), rank)).alias("lead"))
+        .where("lead is not null")
     )
     return (
-        placed.join(ahead, "bucket")
-        .where("group <> leader_group")
-        .select(F.least("item", "leader").alias("a"), F.greatest("item", "leader").alias("b"))
+        placed.join(leaders, "bucket")
+        .where("group <> lead.group")
+        .select(F.col("lead.item").alias("a"), F.col("item").alias("b"))
         .distinct()
     )
