@@ -1,43 +1 @@
 """Built-in column expressions shared by the readers and operators."""
-
-from clicklens.functions.clock import (
-    arrival_date,
-    arrival_hour_ms,
-    hour_of_day,
-    ms_to_timestamp,
-    utc_date,
-    utc_hour_start_ms,
-)
-from clicklens.functions.ipv4 import ipv4_to_number
-from clicklens.functions.search import any_value_has_token_prefix, has_token_prefix
-from clicklens.functions.text import (
-    digits_to_long,
-    field,
-    is_ascii_digits,
-    n_fields,
-    null_if_empty,
-    split_fields,
-    strip_trailing_cr,
-)
-from clicklens.functions.urls import url_subject, url_teacher
-
-__all__ = [
-    "any_value_has_token_prefix",
-    "arrival_date",
-    "arrival_hour_ms",
-    "digits_to_long",
-    "field",
-    "has_token_prefix",
-    "hour_of_day",
-    "ipv4_to_number",
-    "is_ascii_digits",
-    "ms_to_timestamp",
-    "n_fields",
-    "null_if_empty",
-    "split_fields",
-    "strip_trailing_cr",
-    "url_subject",
-    "url_teacher",
-    "utc_date",
-    "utc_hour_start_ms",
-]

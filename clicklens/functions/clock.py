@@ -15,6 +15,9 @@ MS_PER_DAY = 86_400_000
 # Epoch ms of 10000-01-01T00:00:00Z; later values are outside Spark's date range.
 _MAX_MS = 253_402_300_800_000
 _MIN_MS = -62_135_596_800_000
+_MS_PER_400_YEARS = 146_097 * MS_PER_DAY
+# Epoch ms that a TIMESTAMP, 64 bits of microseconds, can hold.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
 def _col(c: Column | str) -> Column:
@@ -25,11 +28,15 @@ def _in_range(ms: Column) -> Column:
     return ms.between(_MIN_MS, _MAX_MS - 1)
 
 
-def utc_ntz(ts_ms: Column | str) -> Column:
-    """Wall-clock UTC time of an epoch-millisecond value, as TIMESTAMP_NTZ."""
-    ms = _col(ts_ms)
+def _clock_ntz(ms: Column) -> Column:
+    """A TIMESTAMP_NTZ with the time of day, date and weekday in UTC of any epoch value.
+
+    The calendar repeats every 400 years, so times outside the range of dates
+    are read in a year that Spark can hold.
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(_in_range(ms), F.timestamp_add("MILLISECOND", ms, epoch))
+    near = F.when(_in_range(ms), ms).otherwise(F.pmod(ms, F.lit(_MS_PER_400_YEARS)) + _MS_PER_400_YEARS)
+    return F.timestamp_add("MILLISECOND", near, epoch)
 
 
 def hour_of_day(ts_ms: Column | str, tz: str = "UTC") -> Column:
@@ -38,12 +45,16 @@ def hour_of_day(ts_ms: Column | str, tz: str = "UTC") -> Column:
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         hour = F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / MS_PER_HOUR)
     else:
-        hour = F.hour(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ntz(ms)))
+        hour = F.hour(F.convert_timezone(F.lit("UTC"), F.lit(tz), _clock_ntz(ms)))
     return F.lpad(hour.cast("string"), 2, "0")
 
 
 def utc_date(ts_ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
+    """UTC calendar date of an epoch-millisecond value.
+
+    NULL outside the years 1 to 9999, which is all that DATE can hold. Reports
+    by date keep such events in a row of their own without a date.
+    """
     ms = _col(ts_ms)
     days = F.floor(ms / MS_PER_DAY).cast("int")
     return F.when(_in_range(ms), F.date_from_unix_date(days))

@@ -88,7 +88,7 @@ def _sweep_bucket(shift: int):
         for s, e, p in zip(pdf["start_num"], pdf["end_num"], pdf["province"]):
             p = None if p is None or (isinstance(p, float) and pd.isna(p)) else p
             rows.append((max(int(s), lo_b), min(int(e), hi_b), int(s), int(e), p))
-        rows.sort()
+        rows.sort(key=lambda row: row[:4])  # provinces may be missing, and need no order here
         bounds = sorted({r[0] for r in rows} | {r[1] + 1 for r in rows})
         heap: list = []
         out, i = [], 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ from clicklens.sources.logs import access_log_rejects, parse_access_log, parse_u
 from clicklens.sources.ranges import parse_ip_range_lines
 from clicklens.sources.shop import classify_shop_lines, events_of, parse_shop_log, rejects_of
 from clicklens.sources.tables import read_log, read_table
-from clicklens.workspace import materialize, new_run_dir
+from clicklens.workspace import materialize, new_run_dir, stored
 from clicklens.operators.documents import count_hits
 
 # Load date of the daily province snapshot run over the sample warehouse.
@@ -276,15 +277,13 @@ def clean_events(events: DataFrame, range_lines: DataFrame) -> DataFrame:
 def run_clean_events(shop_lines: DataFrame, range_lines: DataFrame, table_path: str, quarantine: str) -> None:
     """Publish the clean event table partitioned by event date.
 
-    A rerun replaces the dates it covers; rejects go to ``quarantine``.
+    A rerun replaces the dates it covers; each run's rejects go to a folder of
+    their own in ``quarantine``.
     """
-    classified = classify_shop_lines(shop_lines).persist()
-    try:
-        rejects_of(classified).write.mode("errorifexists").parquet(quarantine)
-        located = clean_events(events_of(classified), range_lines)
-        replace_partitions(located, table_path, "event_date", spread_by=["file", "line_no"])
-    finally:
-        classified.unpersist()
+    classified = stored(classify_shop_lines(shop_lines), "clean_events")
+    rejects_of(classified).write.parquet(os.path.join(quarantine, f"run={uuid.uuid4().hex}"))
+    located = clean_events(events_of(classified), range_lines)
+    replace_partitions(located, table_path, "event_date")
 
 
 def clean_shop_events_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,14 +322,17 @@ UNION ALL
 SELECT 'recommendations', CAST(count(*) AS BIGINT) FROM ({SHOP_RECOMMENDATIONS_SQL})
 """
 
-# Seed and clock of the synthetic event run over the sample warehouse.
+# Products, seed and clock of the synthetic event run over the sample warehouse.
+SYNTH_PRODUCTS = (
+    "kettle", "toaster", "desk lamp", "bookshelf", "rain coat", "tent", "茶壶", "雨伞", "书包", "台灯",
+)
 SYNTH_SEED = 20261229
 SYNTH_NOW_MS = 1798502400000
 
 
 def run_synthesize_events(access_lines: DataFrame, out: str, seed: int, now_ms: int) -> DataFrame:
     """Write one stand-in event line per request to ``out``; return the events."""
-    events = synthesize_events(parse_access_log(access_lines), seed, now_ms)
+    events = synthesize_events(parse_access_log(access_lines), seed, now_ms, SYNTH_PRODUCTS)
     event_lines(events).write.mode("errorifexists").text(out)
     return events
 

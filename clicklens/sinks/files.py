@@ -47,20 +47,16 @@ def write_by_key(df: DataFrame, path: str, key: str, format: str = "parquet") ->
     df.repartition(key).write.mode("errorifexists").partitionBy(key).format(format).save(path)
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition: str, spread_by: list[str] | None = None, writers: int = 16
-) -> None:
+def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions present.
 
     Dynamic partition overwrite: a rerun for the same dates replaces them
-    instead of appending; other dates already stored are left alone. Rows
-    are spread over ``writers`` tasks per partition value by a hash of the
-    ``spread_by`` columns, so a partition holding a large share of the rows
-    is not written by a single task.
+    instead of appending; other dates already stored are left alone. Rows are
+    rebalanced by the partition value: values with few rows share a task, and a
+    value with many is split over as many tasks as its size asks for.
     """
-    spread = F.pmod(F.xxhash64(*(spread_by or df.columns)), F.lit(writers))
     (
-        df.repartition(partition, spread)
+        df.hint("rebalance", F.col(partition))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

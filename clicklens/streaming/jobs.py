@@ -15,7 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.clock import MS_PER_HOUR, arrival_hour_ms, ms_to_timestamp, utc_hour_start_ms
+from clicklens.functions.clock import (
+    MAX_TIMESTAMP_MS,
+    MS_PER_HOUR,
+    arrival_hour_ms,
+    ms_to_timestamp,
+    utc_hour_start_ms,
+)
 from clicklens.functions.ipv4 import ipv4_to_number
 from clicklens.operators import activity
 from clicklens.operators.geo import geolocate, prepare_lookup
@@ -165,12 +171,14 @@ PROGRESS_SCHEMA = "arrival_ms bigint"
 CLOSE_MS = CLOSE_AFTER_HOURS * MS_PER_HOUR
 
 
-def _emit_closed_windows(spark: SparkSession, staged: DataFrame, root: str, batch_id: int) -> None:
-    """Emit, once, the windows that this batch closed.
+def _emit_closed_windows(
+    spark: SparkSession, staged: DataFrame, delta: DataFrame, root: str, batch_id: int
+) -> None:
+    """Emit the windows that this batch closed, and closed ones that it changed.
 
     A window closes when an arrival hour at or after its start plus
-    CLOSE_AFTER_HOURS has been seen; no later event can count in it, so
-    its counts are final. Progress (the latest arrival hour) is one row
+    CLOSE_AFTER_HOURS has been seen. A file read out of order can still hold
+    events for it; it is then emitted again. Progress (the latest arrival hour) is one row
     per batch.
     """
     before = read_output(spark, root, "progress", PROGRESS_SCHEMA).where(F.col("batch") < batch_id)
@@ -180,13 +188,17 @@ def _emit_closed_windows(spark: SparkSession, staged: DataFrame, root: str, batc
     latest = max(known) if known else None
     progress = spark.createDataFrame([(latest,)], PROGRESS_SCHEMA)
     write_batch_output(progress, root, "progress", batch_id)
-    if latest is None or (prev is not None and latest <= prev):
+    if latest is None:
         return
-    start = F.unix_millis(F.col("window_start"))
-    closing = start + F.lit(CLOSE_MS) <= F.lit(latest)
+    closes = F.unix_millis(F.col("window_start")) + F.lit(CLOSE_MS)
+    totals = read_hourly_windows(spark, root).where(closes <= F.lit(latest))
     if prev is not None:
-        closing = closing & (start + F.lit(CLOSE_MS) > F.lit(prev))
-    totals = read_hourly_windows(spark, root).where(closing)
+        changed = delta.select("product", "window_start", F.lit(True).alias("changed")).distinct()
+        totals = (
+            totals.join(changed, ["product", "window_start"], "left")
+            .where((closes > F.lit(prev)) | F.col("changed"))
+            .drop("changed")
+        )
     write_batch_output(totals, root, "emitted", batch_id)
 
 
@@ -194,12 +206,17 @@ def run_hourly_windows_stream(spark, source, checkpoint, out_root, **kw) -> None
     def handle(rows: DataFrame, batch_id: int, root: str) -> None:
         staged = window_rows(parse_shop_log(rows)).persist()
         try:
-            counted = staged.where("on_time").withColumn("window_start", ms_to_timestamp("_start_ms"))
+            fits = F.col("_start_ms") <= MAX_TIMESTAMP_MS
+            counted = staged.where(F.col("on_time") & fits).withColumn("window_start", ms_to_timestamp("_start_ms"))
             delta = activity.action_counts(counted, ["product", "window_start"])
             write_batch_output(delta, root, "changes", batch_id)
+            unplaced = staged.where(~fits).select(
+                *LATE_SCHEMA_COLUMNS, F.lit("no_timestamp").alias("reason")
+            )
+            write_batch_output(unplaced, root, "unplaced", batch_id)
             late = staged.where(~F.col("on_time")).select(*LATE_SCHEMA_COLUMNS)
             write_batch_output(late, root, "late", batch_id)
-            _emit_closed_windows(spark, staged, root, batch_id)
+            _emit_closed_windows(spark, staged, delta, root, batch_id)
         finally:
             staged.unpersist()
 
@@ -228,8 +245,19 @@ FROM w WHERE arrival_ms < start_ms + {CLOSE_AFTER_HOURS} * 3600000 GROUP BY ALL
 
 
 def read_emitted_windows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Windows emitted once closed, with their final counts."""
-    return read_output(spark, out_root, "emitted", WINDOW_SCHEMA).drop("batch")
+    """Closed windows with the counts they were last emitted with."""
+    counts = F.max(F.struct("batch", "buys", "views")).alias("last")
+    return (
+        read_output(spark, out_root, "emitted", WINDOW_SCHEMA)
+        .groupBy("product", "window_start")
+        .agg(counts)
+        .select("product", "window_start", "last.buys", "last.views")
+    )
+
+
+def read_unplaced_events(spark: SparkSession, out_root: str) -> DataFrame:
+    """Events whose time no timestamp can hold, with the reason."""
+    return read_output(spark, out_root, "unplaced", f"{LATE_SCHEMA}, reason string").drop("batch")
 
 
 def read_late_events(spark: SparkSession, out_root: str) -> DataFrame:

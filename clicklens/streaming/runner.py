@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 LOG_SCHEMA = "file string, line_no bigint, line string"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,17 +44,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """All rows of output ``name``, one attempt per batch, with ``batch``.
+    """All rows of output ``name``, one finished attempt per batch, with ``batch``.
 
-    The attempt kept per batch is found by a small aggregate (one row per
-    batch) and a semi-join, so no batch's rows are gathered into one task.
+    An attempt is finished once Spark has put its success marker there; what a
+    stopped batch left behind is never read.
     """
     path = os.path.join(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch int")
-    rows = spark.read.schema(f"{schema}, batch int, attempt string").parquet(path)
-    kept = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(kept, ["batch", "attempt"], "left_semi").drop("attempt")
+    pattern = os.path.join(path, "batch=*", "attempt=*", "_SUCCESS")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    attempts = sorted(file.getPath().getParent().toString() for file in files)
+    kept = {os.path.dirname(attempt): attempt for attempt in reversed(attempts)}
+    if not kept:
+        return spark.createDataFrame([], f"{schema}, batch int")
+    rows = spark.read.schema(f"{schema}, batch int, attempt string").option("basePath", path)
+    return rows.parquet(*kept.values()).drop("attempt")
 
 
 def read_totals(spark: SparkSession, root: str, keys: Sequence[str], sums: Sequence[str], schema: str) -> DataFrame:
@@ -70,11 +77,12 @@ def run_log_stream(
     handle_batch: BatchFn,
     max_files_per_trigger: int | None = None,
     once: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Process the files at ``source`` not yet seen by ``checkpoint``.
 
     With ``once`` the query processes everything available and stops
-    (``availableNow``); otherwise it keeps running until stopped.
+    (``availableNow``); otherwise it keeps running until the returned query
+    is stopped.
     ``handle_batch(rows, batch_id, out_root)`` gets each deduplicated
     micro-batch as a static DataFrame.
     """
@@ -98,6 +106,7 @@ def run_log_stream(
         .queryName(f"clicklens_{uuid.uuid4().hex[:8]}")
     )
     if once:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import activity
-from clicklens.operators.synth import DEMO_PRODUCTS, synthesize_events
+from clicklens.operators.synth import synthesize_events
 from clicklens.plans import jobs
 from clicklens.plans import requests as req_q
 from clicklens.plans import shop as shop_q
@@ -55,15 +55,18 @@ def test_traffic_quantiles_within_rank_error(spark, odd_dir):
             assert below <= (q + 0.01) * len(values) and upto >= (q - 0.01) * len(values)
 
 
+PRODUCTS = ("pen", "ink", "纸")  # made up for the test
+
+
 def test_ranked_text_lines_order_and_existing_target(spark, tmp_dir):
     ranked = spark.createDataFrame(
-        [("联想", "陕西", 33, 145, 1), ("联想", "北京", 3, 1, 2), ("P 1", "x", 0, 2, 1)],
+        [("茶壶", "云南", 8, 21, 1), ("茶壶", "海南", 2, 9, 2), ("P 1", "x", 0, 2, 1)],
         "product string, province string, buys bigint, views bigint, rank int",
     )
     out = os.path.join(tmp_dir, "report")
     write_ranked_text(ranked, out, "product", "province")
-    lines = spark.read.text(os.path.join(out, "product=联想")).collect()
-    assert [r.value for r in lines] == ["(联想,(陕西,33,145))", "(联想,(北京,3,1))"]
+    lines = spark.read.text(os.path.join(out, "product=茶壶")).collect()
+    assert [r.value for r in lines] == ["(茶壶,(云南,8,21))", "(茶壶,(海南,2,9))"]
     with pytest.raises(Exception):
         write_ranked_text(ranked, out, "product", "province")
 
@@ -71,16 +74,16 @@ def test_ranked_text_lines_order_and_existing_target(spark, tmp_dir):
 def test_document_store_creates_and_replaces_by_id(spark, tmp_dir):
     # Made-up documents with differing field sets.
     first = spark.createDataFrame(
-        [("a", {"one": "1", "two": "2", "three": "3"}), ("b", {"OTP": "Otopeni", "SFO": "San Fran"})],
+        [("a", {"height": "12", "width": "7"}), ("b", {"ruler": "steel", "glue": "wood glue"})],
         "doc_id string, fields map<string,string>",
     )
     store = os.path.join(tmp_dir, "store")
     assert read_index(spark, store, "book").count() == 0
     write_documents(first, store, "book")
-    again = spark.createDataFrame([("a", {"one": "uno"}), ("c", {})], "doc_id string, fields map<string,string>")
+    again = spark.createDataFrame([("a", {"height": "13"}), ("c", {})], "doc_id string, fields map<string,string>")
     write_documents(again, store, "book")
     got = {r.doc_id: r.fields for r in read_index(spark, store, "book").collect()}
-    assert got == {"a": {"one": "uno"}, "b": {"OTP": "Otopeni", "SFO": "San Fran"}, "c": {}}
+    assert got == {"a": {"height": "13"}, "b": {"ruler": "steel", "glue": "wood glue"}, "c": {}}
 
 
 def test_document_write_job_round_trip(spark, small_dir):
@@ -123,11 +126,11 @@ def test_clean_events_rerun_replaces_dates(spark, small_dir, tmp_dir):
 
 def test_synthetic_events_deterministic_with_right_domains(spark, odd_dir):
     requests = parse_access_log(read_log(spark, odd_dir, "access_log"))
-    a = synthesize_events(requests, seed=7, now_ms=1_800_000_000_000)
-    b = synthesize_events(requests.repartition(5), seed=7, now_ms=1_800_000_000_000)
+    a = synthesize_events(requests, seed=7, now_ms=1_800_000_000_000, products=PRODUCTS)
+    b = synthesize_events(requests.repartition(5), seed=7, now_ms=1_800_000_000_000, products=PRODUCTS)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     rows = a.collect()
-    assert {r.product for r in rows} <= set(DEMO_PRODUCTS)
+    assert {r.product for r in rows} <= set(PRODUCTS)
     assert {r.action for r in rows} <= {activity.BUY_LABEL, activity.VIEW_LABEL}
     assert {int(r.user_id) for r in rows} <= set(range(1, 101))
     assert all(1_800_000_000_000 - 32_400_000 - 86_399_000 <= r.ts_ms <= 1_800_000_000_000 - 32_400_000 for r in rows)
@@ -136,7 +139,7 @@ def test_synthetic_events_deterministic_with_right_domains(spark, odd_dir):
 def test_synthetic_purchase_share(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     requests = parse_access_log(read_log(spark, base, "access_log"))
-    events = synthesize_events(requests, seed=11, now_ms=1_800_000_000_000)
+    events = synthesize_events(requests, seed=11, now_ms=1_800_000_000_000, products=PRODUCTS)
     n, buys = events.agg(F.count(F.lit(1)), F.count_if(F.col("action") == activity.BUY_LABEL)).first()
     assert n >= 10_000 and abs(buys / n - 1 / 6) <= 0.01
 
@@ -210,3 +213,14 @@ def test_document_search_reports_hit_count(spark, odd_dir):
     assert n_hits == per_index.get(doc_q.SEARCH_INDEX, 0) > 0
     assert fields.select("doc_id").distinct().count() == n_hits
     assert jobs.run_document_search(spark, docs, "no_such_index")[0] == 0
+
+
+def test_clean_events_can_be_run_again(spark, small_dir, tmp_dir):
+    from clicklens.sources.tables import read_table
+
+    target = [os.path.join(tmp_dir, name) for name in ("events", "rejects")]
+    counts = []
+    for _ in range(2):
+        jobs.run_clean_events(read_log(spark, small_dir, "shop_log"), read_table(spark, small_dir, "ip_ranges"), *target)
+        counts.append(spark.read.parquet(target[0]).count())
+    assert counts[0] == counts[1] > 0

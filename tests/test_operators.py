@@ -284,3 +284,30 @@ def test_geolocate_shuffle_path_on_dirty_tables(spark, odd_dir):
     broadcast = geolocate(events, ranges, with_hit=True)
     key = str
     assert sorted(map(tuple, shuffled.collect()), key=key) == sorted(map(tuple, broadcast.collect()), key=key)
+
+
+def test_prefix_is_not_found_inside_a_word_with_long_characters(spark):
+    from clicklens.functions.search import has_token_prefix
+
+    rows = spark.createDataFrame([("\U00020000this",), ("\U0001F600this",), ("a this",)], "t string")
+    assert [r[0] for r in rows.select(has_token_prefix("t", "this")).collect()] == [False, True, True]
+
+
+def test_hours_of_times_beyond_the_calendar(spark):
+    from clicklens.functions.clock import hour_of_day
+
+    times = [1796140800123, 253_402_300_800_000, 999_999_999_999_999_999]
+    rows = spark.createDataFrame([(t,) for t in times], "t long")
+    got = rows.select(hour_of_day("t"), hour_of_day("t", "Asia/Shanghai")).collect()
+    want = [f"{t // 3_600_000 % 24:02d}" for t in times]
+    later = [f"{(t // 3_600_000 + 8) % 24:02d}" for t in times]
+    assert [tuple(r) for r in got] == list(zip(want, later))
+
+
+def test_equal_ranges_with_and_without_a_province(spark):
+    from clicklens.operators.geo import lookup_table
+
+    ranges = spark.createDataFrame(
+        [(10, 20, "b"), (10, 20, None), (10, 20, "a")], "start_num long, end_num long, province string"
+    )
+    assert lookup_table(ranges).count() == 1

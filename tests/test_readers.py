@@ -188,22 +188,26 @@ def test_delimited_reader_modes(spark):
 
 
 def test_document_bodies(spark):
-    # Made-up document bodies for the test; the last two are not JSON objects.
+    # Made-up document bodies for the test; some are not JSON objects.
     rows = [
-        ("d1", "i", '{"one": 1, "two": 2, "three": 3}'),
-        ("d2", "i", '{"OTP": "Otopeni", "SFO": "San Fran"}'),
+        ("d1", "i", '{"height": 12, "width": 7}'),
+        ("d2", "i", '{"ruler": "steel", "glue": "wood glue"}'),
         ("d3", "i", '{"a": null, "b": [1, 2.5, "x"], "c": {"k": "é"}, "d": true, "e": "x\\u00e9"}'),
         ("d4", "i", "{}"),
         ("d5", "i", '{"title": "trunc'),
         ("d6", "i", "[1, 2]"),
-        ("d1", "i", '{"one": 1, "two": 2, "three": 3}'),
+        ("d1", "i", '{"height": 12, "width": 7}'),
         ("d7", "i", '\n\t {"x": "y"}'),
         ("d8", "i", '{"a": 1, "a": 2}'),  # a repeated key keeps its last value
+        ("d9", "i", "{'a': 1}"),
+        ("d10", "i", '{"a": NaN}'),
+        ("d11", "i", '{"a": 1} and more'),
+        ("d12", "i", '{"a": 1}, {"b": 2}'),
     ]
     docs = parse_documents(spark.createDataFrame(rows, "doc_id string, index_name string, body string"))
     got = {r.doc_id: r.fields for r in docs.collect()}
     assert sorted(got) == ["d1", "d2", "d3", "d4", "d7", "d8"]
     assert got["d8"] == {"a": "2"}
-    assert got["d1"] == {"one": "1", "two": "2", "three": "3"}
+    assert got["d1"] == {"height": "12", "width": "7"}
     assert got["d3"] == {"a": None, "b": '[1,2.5,"x"]', "c": '{"k":"é"}', "d": "true", "e": "xé"}
     assert got["d4"] == {}

@@ -116,3 +116,14 @@ def test_incremental_daily_stats_runs(spark, small_dir, tmp_dir):
     final = run_incremental_daily_stats(spark, logs, state)  # nothing new: unchanged
     want = activity.daily_product_stats(parse_shop_log(logs)).select("event_date", "product", "buys", "views")
     assert bag(final.collect()) == bag(want.collect())
+
+
+def test_unfinished_attempts_are_not_read(spark, tmp_dir):
+    from clicklens.streaming.runner import read_output, write_batch_output
+
+    write_batch_output(spark.range(3), tmp_dir, "changes", 0)
+    # What a batch leaves behind when it is stopped: data without the success marker.
+    partial = os.path.join(tmp_dir, "changes", "batch=0", "attempt=a")
+    spark.range(1).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert read_output(spark, tmp_dir, "changes", "id long").count() == 3
