@@ -146,6 +146,8 @@ def _cut(text: str, places: set[int], lines: set[int], min_words: int) -> tuple[
     for start, end in sorted(drop):
         passages += start > at or not passages
         kept.append(text[at:start])
+        while end < len(text) and text[end] == " ":  # the space before the passage stays
+            end += 1
         at = max(at, end)
     kept.append(text[at:])
     rows = (row.strip(" ") for row in "".join(kept).split("\n"))
