@@ -93,7 +93,11 @@ def _find_stretches(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """``a, b, doc_id, start``: two hashes of every string in the stretches of ``texts``."""
+    """``key, doc_id, start``: the hash of every string in the stretches of ``texts``.
+
+    The hash has 64 bits. Among a thousand million strings two different ones share it
+    with a chance of a few in a hundred.
+    """
 
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -103,12 +107,10 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
                 low = int(at.min())
                 key = Hashed(data[low : int(at.max()) + length]).of(at - low, at - low + length)
                 yield pd.DataFrame(
-                    {"a": mix(key + STEP).view(np.int64),
-                     "b": (mix(key ^ STEP) >> np.uint64(33)).astype(np.int32),
-                     "doc_id": doc_id, "start": at.astype(np.int32)}
+                    {"key": mix(key).view(np.int64), "doc_id": doc_id, "start": at.astype(np.int32)}
                 )
 
-    return texts.mapInPandas(look, "a long, b int, doc_id long, start int")
+    return texts.mapInPandas(look, "key long, doc_id long, start int")
 
 
 def _repeated_starts(texts: DataFrame, length: int) -> DataFrame:
@@ -116,17 +118,17 @@ def _repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     found = _find_stretches(texts, length)
     shared = (
         found.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
+        .agg(F.count(F.lit(1)).alias("times"))
         .where("times > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
     )
     candidates = stored(found.join(shared, "anchor"), "repeats")
     at = F.struct("doc_id", "start")
     copies = candidates.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(at).alias("first")
     )
+    mixed = copies.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("mixed"))
     candidates = stored(
-        candidates.join(copies, ["anchor", "content"]).select(
+        candidates.join(copies, ["anchor", "content"]).join(mixed, "anchor").select(
             "doc_id", "start", "strings", (F.col("copies") > 1).alias("whole"),
             # one copy of each content stands for it when single strings are compared
             (F.col("mixed") & (at == F.col("first"))).alias("compare"),
@@ -136,8 +138,8 @@ def _repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     span = F.struct("start", "strings")
     compared = candidates.where("compare").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     strings = _strings(texts.join(compared, "doc_id"), length)
-    repeated = strings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    single = strings.join(repeated.select("a", "b"), ["a", "b"]).select(
+    repeated = strings.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    single = strings.join(repeated.select("key"), "key").select(
         "doc_id", "start", F.lit(1).alias("strings")
     )
     return (
