@@ -57,7 +57,9 @@ def stretches(raw: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     ``content`` is the hash of all bytes of a stretch, ``strings`` the number of
     strings of ``length`` bytes that start in it.
     """
-    size = length // 2  # of an anchor
+    # Longer anchors occur less often in texts that share only shorter strings; shorter
+    # ones make longer, and so fewer, stretches.
+    size = length * 13 // 20
     for base in range(0, max(0, len(raw) - length + 1), _PIECE):
         data = np.frombuffer(raw, np.uint8, min(_PIECE + length - 1, len(raw) - base), base)
         hashed = Hashed(data)
