@@ -346,16 +346,32 @@ def synthesize_shop_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
 DAILY_STATS_SCHEMA = "event_date date, product string, buys bigint, views bigint"
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``file`` is in ``files`` (``file``).
+
+    The first and last name also go to the scan as a filter. File names start with
+    their arrival hour, so that stored lines of older files are skipped unread.
+    """
+    first, last = files.agg(F.min("file"), F.max("file")).first()
+    near = lines.where(F.col("file").between(first, last) | F.col("file").isNull())
+    return near.join(files, near["file"].eqNullSafe(files["file"]), "left_semi")
+
+
 def run_incremental_daily_stats(spark: SparkSession, shop_lines: DataFrame, state_root: str) -> DataFrame:
     """Merge the events of not yet processed files into the daily stats table.
 
     The table and the list of processed files are committed together as
     one version, so a failed or stopped run leaves the previous version in
-    place and can be rerun without double counting. Returns the table.
+    place and can be rerun without double counting. New files are found from
+    the ``file`` column alone. Returns the table.
     """
     done = versioned.read_latest(spark, state_root, "files", schema="file string")
     table = versioned.read_latest(spark, state_root, "table", schema=DAILY_STATS_SCHEMA)
-    new_lines = shop_lines.join(done, "file", "left_anti")
+    names = shop_lines.select("file").distinct()
+    new_files = stored(
+        names.join(done, names["file"].eqNullSafe(done["file"]), "left_anti"), "daily_stats"
+    )
+    new_lines = lines_of_files(shop_lines, new_files)
     delta = activity.daily_product_stats(parse_shop_log(new_lines)).select(
         "event_date", "product", "buys", "views"
     )
@@ -364,8 +380,9 @@ def run_incremental_daily_stats(spark: SparkSession, shop_lines: DataFrame, stat
         .groupBy("event_date", "product")
         .agg(F.sum("buys").alias("buys"), F.sum("views").alias("views"))
     )
-    files = done.unionByName(new_lines.select("file").distinct()).distinct()
-    versioned.commit_version(spark, state_root, {"table": merged, "files": files})
+    versioned.commit_version(
+        spark, state_root, {"table": merged, "files": done.unionByName(new_files)}
+    )
     return versioned.read_latest(spark, state_root, "table")
 
 

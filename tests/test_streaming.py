@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import activity
 from clicklens.functions.ipv4 import ipv4_to_number
 from clicklens.operators.geo import geolocate
-from clicklens.plans.jobs import run_incremental_daily_stats
+from clicklens.plans.jobs import lines_of_files, run_incremental_daily_stats
 from clicklens.sources.ranges import parse_ip_range_lines
 from clicklens.sources.shop import parse_shop_log
 from clicklens.sources.tables import read_log, read_table
@@ -127,3 +127,22 @@ def test_unfinished_attempts_are_not_read(spark, tmp_dir):
     spark.range(1).write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert read_output(spark, tmp_dir, "changes", "id long").count() == 3
+
+
+def test_lines_of_files_filters_the_scan(spark, tmp_dir):
+    # Rows made up for the test: one file per day and a line without a file name.
+    rows = [(f"shop/dt=2026-12-0{day}/a.log", 1) for day in range(1, 6)] + [(None, 1)]
+    path = f"{tmp_dir}/lines"
+    spark.createDataFrame(rows, "file string, line_no long").write.parquet(path)
+    lines = spark.read.parquet(path)
+
+    def found(*names):
+        wanted = spark.createDataFrame([(name,) for name in names], "file string")
+        return lines_of_files(lines, wanted)
+
+    new = found(rows[3][0], rows[4][0])
+    assert {r.file for r in new.collect()} == {rows[3][0], rows[4][0]}
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(file,{rows[3][0]})" in plan
+    assert [r.file for r in found(None).collect()] == [None]
+    assert found().isEmpty()
