@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.tokens import Encoder, read_vocabulary
+from clicklens.llm.tokens import Encoder, Vocabulary, read_vocabulary
 
 SCHEMA = (
     "doc_id long, start long, ids binary, length long, doc_tokens long, "
@@ -79,7 +79,7 @@ def pack(
     shortest: int = 256,
     step_tokens: int = 32_768,
     end_id: int = 1,
-    vocabulary: bytes | None = None,
+    vocabulary: Vocabulary | None = None,
     buffer_tokens: int = 2_000_000,
 ) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) and pack them into windows.

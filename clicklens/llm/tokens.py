@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
+from typing import NamedTuple
 
 import tiktoken
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 
 # How the vocabulary's tokenizer cuts a text before it merges bytes. Looking
 # ahead matters only where white space meets white space; texts without such a
@@ -20,19 +22,34 @@ _PLAIN = _PIECES + r"|\s"
 _WIDE_SPACE = re.compile(r"\s\s")
 
 
-def read_vocabulary(folder: str | None = None) -> bytes:
-    """The rank file in ``folder`` (by default the one that TOKENIZER_DIR names)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
-        return f.read()
+class Vocabulary(NamedTuple):
+    ranks: bytes  # a line for each token: its bytes in base 64 and its id
+    added: dict[str, int]  # strings that are one token wherever they occur, with their ids
+
+
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary in ``folder`` (by default the one that TOKENIZER_DIR names).
+
+    Its ranks are in a ``.tiktoken`` file, its added tokens in a ``.json`` file.
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(path + ".tiktoken", "rb") as f:
+        ranks = f.read()
+    with open(path + ".json", encoding="utf-8") as f:
+        added = json.load(f)["added_tokens"]
+    for token in added:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it")
+    return Vocabulary(ranks, {token["content"]: token["id"] for token in added})
 
 
 class Encoder:
-    """Encodes texts with the vocabulary of a rank file; no special tokens are read from text."""
+    """Encodes texts with a vocabulary; added tokens are read from text like any other."""
 
-    def __init__(self, vocabulary: bytes):
+    def __init__(self, vocabulary: Vocabulary):
         ranks = {
             base64.b64decode(token): int(rank)
-            for token, rank in map(bytes.split, vocabulary.splitlines())
+            for token, rank in map(bytes.split, vocabulary.ranks.splitlines())
         }
         self._full, self._plain = (
             tiktoken.Encoding(
@@ -40,8 +57,18 @@ class Encoder:
             ).encode_ordinary
             for cut in (_FULL, _PLAIN)
         )
+        self._added = vocabulary.added
+        # Where several could start, the longest counts. Without any, nothing matches.
+        longest = sorted(self._added, key=len, reverse=True)
+        self._cut = re.compile(f"({'|'.join(map(re.escape, longest)) or '(?!)'})")
 
     def encode(self, text: str) -> array:
         """The ids of ``text`` as an array of unsigned 32-bit integers."""
-        cut = self._full if _WIDE_SPACE.search(text) else self._plain
-        return array("I", cut(text))
+        ids = array("I")
+        for part in self._cut.split(text):
+            if part in self._added:
+                ids.append(self._added[part])
+            else:
+                cut = self._full if _WIDE_SPACE.search(part) else self._plain
+                ids.extend(array("I", cut(part)))
+        return ids

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clicklens.llm import (
     fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, repeats, toxicity,
@@ -121,6 +123,15 @@ def test_packing_keeps_every_token_once(docs, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+def test_added_tokens_are_one_id_inside_texts():
+    encoder = Encoder(read_vocabulary())
+    assert encoder.encode("a <|endoftext|> b").tolist() == [64, 220, 50256, 275]
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made-up texts with the token in odd places
+    for text in ("<|endoftext|>", "x  <|endoftext|>\n\n<|endoftext|><|endoftext|> é", "<|endoftext|", "a  b \n"):
+        assert encoder.encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_mixing_meets_targets(spark, nothing):
     pick = random.Random(5)
     rows = [(n, "w " * pick.choice((1, 5, 40, 300)), pick.choice("aaaabc"), 0, 0) for n in range(900)]
