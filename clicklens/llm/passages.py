@@ -3,32 +3,37 @@
 Two kinds of repeats are found. Paragraphs, the lines of a text, are compared by
 MinHash: banding is tuned to miss next to none, colliding paragraphs are verified by
 their exact Jaccard similarity, and of the paragraphs that links connect only the
-earliest stays. A passage that was pasted into the middle of another paragraph leaves
-that paragraph unlike its source; it shows as a run of sentences that all occur in
-earlier documents, and the run goes once it is long enough.
+earliest stays. A passage that was pasted
+into the middle of another paragraph leaves that paragraph unlike its source; it shows
+as successive runs of words that all occur in earlier documents, and goes from its first
+shared word to its last once it is long enough. Few runs of each text are looked up at
+first, chosen by their hashes so that every long passage has one that its source chose
+too; all runs are looked up only around those that documents share.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.neardup import bag_minhash
-from clicklens.llm.shingles import STEP, Bag, chunks, hashed_words, mix
+from clicklens.llm.shingles import Bag, chunks, hashed_words, runs
 from clicklens.llm.similar import similar_groups
+from clicklens.workspace import stored
 
 # Paragraphs of similarity 0.8 share at least one of 12 bands of 3 with a chance of 0.9998.
 BANDS = 12
 BAND_SIZE = 3
 
-# Sentences end with their punctuation, a line, or where the next word has a capital.
-_BETWEEN = regex.compile(r"\s*\n\s*|(?<=[.!?])\s+|\s+(?=\p{Lu})")
-_COMMON = 4  # sentences of fewer words occur everywhere and prove nothing
+# The words that ``hashed_words`` finds, and the punctuation that goes with a passage.
+_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+_OPENING = re.compile(r"(?<!\S)[^\s0-9A-Za-z\x80-\U0010ffff]+\Z")
+_CLOSING = re.compile(r"[^\s0-9A-Za-z\x80-\U0010ffff]*(?!\S)")
 
 
 def minhash(bags: list[Bag]) -> np.ndarray:
@@ -36,58 +41,79 @@ def minhash(bags: list[Bag]) -> np.ndarray:
     return bag_minhash([(shingles, np.ones_like(counts)) for shingles, counts in bags], BANDS * BAND_SIZE)
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """Where each sentence of ``text`` starts and ends."""
-    found, start = [], 0
-    for gap in _BETWEEN.finditer(text):
-        if gap.start() > start:
-            found.append((start, gap.start()))
-        start = gap.end()
-    if start < len(text):
-        found.append((start, len(text)))
-    return found
+def _run_size(min_words: int) -> int:
+    """Words in a run that is looked up: half a passage."""
+    return max(1, min_words // 2)
 
 
-def _sentence_keys(docs: DataFrame) -> DataFrame:
-    """``key, doc_id, place`` of every sentence that isn't common."""
+def _chosen(found: np.ndarray, reach: int) -> np.ndarray:
+    """Places of the least hash among each ``reach`` successive ones."""
+    if len(found) < reach:
+        return np.zeros(0, np.int64)
+    least = np.lib.stride_tricks.sliding_window_view(found, reach).argmin(axis=1)
+    return np.unique(least + np.arange(len(least)))
 
-    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _around(places: np.ndarray, reach: int, size: int) -> np.ndarray:
+    """All places below ``size`` that are less than ``reach`` from one of ``places``."""
+    turns = np.zeros(size + 1, np.int64)
+    np.add.at(turns, np.maximum(places - reach + 1, 0), 1)
+    np.add.at(turns, np.minimum(places + reach, size), -1)
+    return np.flatnonzero(np.cumsum(turns[:-1]))
+
+
+def _runs_of(docs: DataFrame, min_words: int) -> DataFrame:
+    """``key, doc_id, place`` of runs of words: those around ``near`` if there is such a column."""
+    size = _run_size(min_words)
+    reach = max(1, min_words - size + 1)  # the runs in a passage of the least length
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             done = 0
             for part in chunks(frame["text"]):
-                cuts = [[text[slice(*span)] for span in sentences(text)] for text in part]
-                hashes, bounds = hashed_words([sentence for cut in cuts for sentence in cut])
-                length = np.diff(bounds)
-                place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(bounds[:-1], length).astype(np.uint64)
-                total = np.zeros(len(hashes) + 1, np.uint64)
-                np.cumsum(mix(hashes + place * STEP), out=total[1:])
-                sizes = [len(cut) for cut in cuts]
-                ids = np.repeat(frame["doc_id"].to_numpy()[done : done + len(part)], sizes)
-                places = np.concatenate([np.arange(size) for size in sizes])
-                keep = length >= _COMMON
+                hashes, bounds = hashed_words(part)
+                every, keys, places = runs(hashes, size), [], []
+                for row, (start, end) in enumerate(zip(bounds[:-1], bounds[1:]), done):
+                    own = every[start : max(start, end - size + 1)]
+                    if "near" in frame:
+                        near = np.asarray(frame["near"].iat[row], np.int64)
+                        at = _around(near[near < len(own)], reach, len(own))
+                    else:
+                        at = _chosen(own, reach)
+                    keys.append(own[at])
+                    places.append(at)
+                ids = frame["doc_id"].to_numpy()[done : done + len(part)]
                 yield pd.DataFrame(
                     {
-                        "key": (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)[keep],
-                        "doc_id": ids[keep],
-                        "place": places[keep],
+                        "key": np.concatenate(keys).view(np.int64),
+                        "doc_id": np.repeat(ids, [len(at) for at in places]),
+                        "place": np.concatenate(places),
                     }
                 )
                 done += len(part)
 
-    return docs.mapInPandas(split, "key long, doc_id long, place int")
+    return docs.mapInPandas(find, "key long, doc_id long, place int")
 
 
-def _earlier_sentences(docs: DataFrame) -> DataFrame:
-    """``doc_id, places``: the sentences of each document that an earlier one has."""
-    keys = _sentence_keys(docs)
-    shared = (
-        keys.groupBy("key")
+def _shared(found: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose key several documents have, with the ``first`` of these."""
+    keys = (
+        found.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
         .select("key", "first")
     )
+    return found.join(keys, "key")
+
+
+def _earlier_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, places``: where runs of words start that an earlier document has."""
+    near = (
+        _shared(_runs_of(docs, min_words)).groupBy("doc_id").agg(F.collect_set("place").alias("near"))
+    )
+    found = stored(_runs_of(docs.join(near, "doc_id"), min_words), "passages")
     return (
-        keys.join(shared, "key")
+        _shared(found)
         .where("doc_id > first")
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("places"))
@@ -119,7 +145,7 @@ def _repeated_lines(docs: DataFrame, min_words: int, shingle: int, least: float)
 
 
 def _cut(text: str, places: set[int], lines: set[int], min_words: int) -> tuple[str, int]:
-    """``text`` without the given lines and without long runs of the given sentences."""
+    """``text`` without the given lines and without the passages that runs of words from ``places`` on form."""
     drop = []
     if lines:
         start = 0
@@ -128,18 +154,19 @@ def _cut(text: str, places: set[int], lines: set[int], min_words: int) -> tuple[
                 drop.append((start, start + len(line)))
             start += len(line) + 1
     if places:
-        run: list[tuple[int, int]] = []
-        pending: list[tuple[int, int]] = []
-        for place, span in enumerate([*sentences(text), (len(text), len(text))]):
-            if place in places:
-                run += [*pending, span] if run else [span]
-                pending = []
-            elif span[0] < span[1] and len(hashed_words([text[slice(*span)]])[0]) < _COMMON:
-                pending.append(span)
-            else:
-                if run and len(text[run[0][0] : run[-1][1]].split()) >= min_words:
-                    drop.append((run[0][0], run[-1][1]))
-                run, pending = [], []
+        words = [word.span() for word in _WORD.finditer(text)]
+        for first in sorted(place for place in places if place - 1 not in places):
+            last = first
+            while last + 1 in places:
+                last += 1
+            last = min(last + _run_size(min_words), len(words)) - 1
+            if first > last:  # another version of the text was longer
+                continue
+            start, end = words[first][0], words[last][1]
+            if last - first + 1 >= min_words:
+                opening = _OPENING.search(text, words[first - 1][1] if first else 0, start)
+                closing = _CLOSING.match(text, end)
+                drop.append((opening.start() if opening else start, closing.end() if closing else end))
     if not drop:
         return text, 0
     kept, at, passages = [], 0, 0
@@ -169,7 +196,7 @@ def cut_passages(
     usable = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
         "doc_id is not null and text is not null"
     )
-    found = _earlier_sentences(usable).join(
+    found = _earlier_runs(usable, min_words).join(
         _repeated_lines(usable, min_words, shingle, least), "doc_id", "full"
     )
 

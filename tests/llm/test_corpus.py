@@ -85,6 +85,18 @@ def test_repeated_passages(docs, nothing):
     assert passages.drop_passages(nothing).count() == 0
 
 
+def test_passages_go_from_their_first_shared_word_to_their_last(spark):
+    source = prose(70, 30).split(" ")
+    rows, left = [(0, " ".join(source))], {}
+    for n, length in enumerate((39, 40, 45, 57, 70), 1):
+        # starts and ends inside sentences, between words that occur nowhere else
+        around = [prose(70 + n, 12) + f" before{n}", f"after{n} " + prose(80 + n, 12)]
+        rows.append((n, " ".join([around[0], *source[13 * n + 4 : 13 * n + 4 + length], around[1]])))
+        left[n] = " ".join(around) if length >= 40 else rows[-1][1]
+    found = passages.cut_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.row.doc_id: r.text for r in found} == {0: rows[0][1], **left}
+
+
 def test_repeated_strings_match_brute_force(spark, docs, nothing):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.where("doc_id is not null").collect()}
     texts[34] = texts[34][:3_000]
