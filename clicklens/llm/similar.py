@@ -6,7 +6,8 @@ In each bucket one member leads and is compared with the others: the member that
 meets the most others in all its buckets, which among edited copies is their source.
 In the next turn a member leads that no leader has been linked to, and so on while
 turns find new links. A bucket of thousands of copies so costs a comparison per member
-and turn, not one per pair.
+and turn, not one per pair. At last, members that still share a bucket but no group are
+compared pair by pair, so no link between texts that meet is lost.
 """
 
 from __future__ import annotations
@@ -107,9 +108,10 @@ def similar_groups(
     )
     members = stored(members.select("bucket", "item").join(meets, "item"), "similar")
 
-    links = led = groups = None
+    links = led = groups = done = None
     while True:
         pairs = stored(_turn(members, groups, led), "similar")
+        done = pairs if done is None else done.unionByName(pairs)
         found = stored(_verified(pairs, compared, shingle, least), "similar")
         if found.isEmpty():
             break
@@ -117,6 +119,10 @@ def similar_groups(
         led = leaders if led is None else led.unionByName(leaders)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
+    rest = stored(_rest(members, groups, done), "similar")
+    found = stored(_verified(rest, compared, shingle, least), "similar")
+    if not found.isEmpty():
+        groups = connected_components(found if links is None else links.unionByName(found))
 
     items = items.select("same_a", "same_b", "item")
     named = items.withColumn("group", F.col("item")) if groups is None else _placed(items, groups)
@@ -156,3 +162,25 @@ def _turn(members: DataFrame, groups: DataFrame | None, led: DataFrame | None) -
         .select(F.col("lead.item").alias("a"), F.col("item").alias("b"))
         .distinct()
     )
+
+
+def _rest(members: DataFrame, groups: DataFrame | None, done: DataFrame) -> DataFrame:
+    """``a, b``: every pair that shares a bucket but no group and isn't in ``done``."""
+    placed = members.select("bucket", "item", F.col("item").alias("group"))
+    if groups is not None:
+        placed = _placed(members.select("bucket", "item"), groups)
+    placed = stored(placed.select("bucket", "item", "group"), "similar")
+    # Groups are paired before their members, so members of one group never meet.
+    parts = placed.select("bucket", "group").distinct()
+    left = placed.select("bucket", F.col("group").alias("one"), F.col("item").alias("a"))
+    right = placed.select("bucket", F.col("group").alias("other"), F.col("item").alias("b"))
+    return (
+        parts.withColumnRenamed("group", "one")
+        .join(parts.withColumnRenamed("group", "other"), "bucket")
+        .where("one < other")
+        .join(left, ["bucket", "one"])
+        .join(right, ["bucket", "other"])
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .join(done.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    )

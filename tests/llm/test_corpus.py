@@ -17,6 +17,7 @@ from clicklens.llm import (
     fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, repeats, toxicity,
 )
 from clicklens.llm.shingles import bag_of, bag_similarity
+from clicklens.llm.similar import similar_groups
 from clicklens.llm.tokens import Encoder, read_vocabulary
 
 SCHEMA = "doc_id long, text string, source string, size int, n_chars long"
@@ -62,6 +63,20 @@ def test_near_duplicates(docs, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_every_pair_that_meets_is_compared(spark):
+    # Three pairs of near copies of one template share their only bucket with a text that leads
+    # it first and is like none of them.
+    template = prose(50, 20).split(" ")
+    rows = [(0, prose(51, 20))]
+    for n in range(2, 8):
+        own = [f"own{n // 2}x{word}" if place % 20 == 0 else word for place, word in enumerate(template)]
+        rows.append((n, " ".join([*own, f"end{n}"])))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    same = lambda bags: np.ones((len(bags), 1))
+    found = similar_groups(texts, same, bands=1, shingle=5, least=0.8).collect()
+    assert {r.id: r.group for r in found} == {0: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6, 7: 6}
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(3)
     shingles = np.sort(pick.integers(0, 2**63, 200).astype(np.uint64))
