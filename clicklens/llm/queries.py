@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, repeats, toxicity
+from clicklens.llm import (
+    codes, credentials, fingerprints, html, manifest, mixing, neardup, neighbours, packing, passages, quality,
+    repeats, toxicity,
+)
 from clicklens.sources.tables import read_table
+from clicklens.workspace import stored
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,3 +101,56 @@ def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def verify_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the manifest, checked after a fifth of the texts were tampered with.
+
+    Tampering turns capital letters of ASCII into small ones, in documents whose id
+    has a checksum divisible by 5. Only those that had such letters fail.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = manifest.leaf(text=F.translate("text", capitals, capitals.lower()))
+    built = manifest.build(
+        docs.withColumn("tampered", F.when(_fold(5) == 0, tampered)), carried=["doc_id", "tampered"]
+    )
+    found = manifest.fold(F.coalesce("tampered", "leaf"), F.col("path"))
+    root = F.lit(built.root).cast("string")
+    return manifest.prove(built).select(
+        "doc_id", "leaf", "subroot", root.alias("root"),
+        F.sha2(manifest.proof(F.col("path")), 256).alias("proof_sha256"), found.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every usable vector, what it misses, and what the codes of its label miss."""
+    vectors, books = codes.train(read_table(spark, base_dir, "embeddings"))
+    if books is None:
+        return spark.createDataFrame(
+            [], "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+        )
+    coded = stored(
+        vectors.select("vec_id", "label", codes.encode(F.col("embedding"), books).alias("coded")), "codes"
+    )
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("coded.error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "coded.code", "coded.error", "label_error", F.lit(books.digest).alias("codebooks_sha256")
+    )
+
+
+def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many of the three basic kinds."""
+    found = credentials.find(read_table(spark, base_dir, "documents")).select("row.doc_id", "found")
+    basic = [rule.kind for rule in (credentials.ASSIGN, credentials.ACCESS, credentials.HEX)]
+
+    def of(*kinds: str):
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(of(*basic)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+    )
