@@ -174,7 +174,7 @@ def test_secrets_equal_a_full_scan(spark):
         ("(abc|xyz)+", [["abc"], ["xyz"]]),
         ("ab?cd", [["abc", "bcd"], ["acd"]]),
         ("abc.*def", [["abc", "def"]]),
-        ("(?i:ABC)[a-z]", [["abc"]]),
+        ("(?i:ABC)[a-z]+", [["abc"]]),
         ("(abc)?", [[]]),
         ("abc|x", [[]]),
         ("[0-9a-f]{24,}", [[]]),
