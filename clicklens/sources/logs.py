@@ -60,6 +60,39 @@ def parse_access_requests(logs: DataFrame) -> DataFrame:
     )
 
 
+# A request with all its fields: status and size are digits, and seven fields come before the
+# user agent. Possessive quantifiers keep the scan linear.
+_NINE_FIELDS = r"\A(?:[^|]*+\|){8}"
+_STATUS_OK = r"\A(?:[^|]*+\|){5}[0-9]{3}\|"
+_SIZE_OK = r"\A(?:[^|]*+\|){6}[0-9]{1,18}\|"
+
+
+def classify_web_requests(logs: DataFrame) -> DataFrame:
+    """Every distinct access-log line once, with ``day, host, client, status, bytes`` or a ``reason``.
+
+    The reason is ``'short'``, ``'bad_day'``, ``'bad_status'`` or ``'bad_bytes'``, NULL for
+    a readable request. ``line`` is kept for rejects only.
+    """
+    # The user agent, field 8, may be huge and stays in one piece with the referrer.
+    parts = F.split(F.col("line"), r"\|", 8)
+    head = F.substring(field(parts, 0), 1, 8)
+    day = F.when(head.rlike(r"\A[0-9]{8}\z"), F.try_to_date(head, "yyyyMMdd"))
+    reason = (
+        F.when(~_matches(_NINE_FIELDS), F.lit("short"))
+        .when(day.isNull(), F.lit("bad_day"))
+        .when(~_matches(_STATUS_OK), F.lit("bad_status"))
+        .when(~_matches(_SIZE_OK), F.lit("bad_bytes"))
+    )
+    fields = {
+        "day": day, "host": field(parts, 3), "client": field(parts, 1),
+        "status": field(parts, 5).try_cast("int"), "bytes": field(parts, 6).try_cast("bigint"),
+    }
+    return logs.select(
+        "file", "line_no", reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        *[F.when(reason.isNull(), value).alias(name) for name, value in fields.items()],
+    ).distinct()
+
+
 # Traffic log: 0 time ms, 1 subscriber, ..., 8 up bytes, 9 down bytes, 10 status.
 # Possessive quantifiers keep these anchored scans linear.
 _TEN_FIELDS = r"\A(?:[^\t]*+\t){9}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from clicklens.plans import customers as cust_q
 from clicklens.plans import documents as doc_q
 from clicklens.plans import jobs
 from clicklens.plans import recommend as rec_q
@@ -74,6 +75,11 @@ CASES = [
     (shop_q.late_window_events, shop_q.LATE_WINDOW_EVENTS_SQL),
     (use_q.traffic_rejects_by_reason, use_q.TRAFFIC_REJECTS_BY_REASON_SQL),
     (shop_q.product_hour_conversion, shop_q.PRODUCT_HOUR_CONVERSION_SQL),
+    (cust_q.shop_sessions_job, cust_q.SHOP_SESSIONS_SQL),
+    (cust_q.purchase_paths_job, cust_q.PURCHASE_PATHS_SQL),
+    (cust_q.weekly_buyer_retention_job, cust_q.WEEKLY_BUYER_RETENTION_SQL),
+    (cust_q.recommendation_backtest_job, cust_q.RECOMMENDATION_BACKTEST_SQL),
+    (use_q.web_daily_report_job, use_q.WEB_DAILY_REPORT_SQL),
 ]
 
 
