@@ -10,6 +10,7 @@ from clicklens.functions.clock import (
     arrival_date,
     arrival_hour_ms,
     hour_of_day,
+    ms_to_timestamp,
     utc_hour_start_ms,
 )
 from clicklens.functions.ipv4 import ipv4_to_number
@@ -266,10 +267,12 @@ def late_window_events(spark: SparkSession, base_dir: str) -> DataFrame:
     event is too late when the hour named by its file starts three or more
     hours after the start of the UTC hour holding its time.
     """
-    from clicklens.streaming.jobs import LATE_SCHEMA_COLUMNS, window_rows
+    from clicklens.streaming.jobs import window_rows
 
     staged = window_rows(shop_events(spark, base_dir))
-    return staged.where(~F.col("on_time")).select(*LATE_SCHEMA_COLUMNS)
+    return staged.where(~F.col("on_time")).select(
+        "file", "line_no", "product", "action", "ts_ms", "user_id"
+    )
 
 
 LATE_WINDOW_EVENTS_SQL = f"""
@@ -284,3 +287,35 @@ w AS (
 SELECT file, line_no, product, action, ts_ms, user_id FROM w
 WHERE NOT coalesce(arrival_ms < start_ms + 3 * 3600000, false)
 """
+
+
+# 2026-12-15 00:00 UTC: windows that had closed by then are final.
+CLOSED_AT_MS = 1_797_292_800_000
+
+
+def hourly_product_windows_closed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases and views per product and hour, for windows closed by an arrival hour.
+
+    Files that arrive in that hour or later change none of them.
+    """
+    from clicklens.streaming.jobs import CLOSE_MS, window_rows
+
+    staged = window_rows(shop_events(spark, base_dir, ("product", "action", "ts_ms")))
+    closed = staged.where(F.col("on_time") & (F.col("_start_ms") <= CLOSED_AT_MS - CLOSE_MS))
+    return activity.action_counts(
+        closed.withColumn("window_start", ms_to_timestamp("_start_ms")), ["product", "window_start"]
+    )
+
+
+HOURLY_PRODUCT_WINDOWS_CLOSED_SQL = f"""
+WITH {SHOP_EVENTS_CTE},
+w AS (
+  SELECT *, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS start_ms,
+         CAST(epoch(TRY_CAST(regexp_extract(file, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE))
+              AS BIGINT) * 1000
+           + TRY_CAST(regexp_extract(file, '(^|/)hr=([0-9]{{2}})(/|$)', 2) AS BIGINT) * 3600000 AS arrival_ms
+  FROM events
+)
+SELECT product, make_timestamp(start_ms * 1000) AS window_start, {BUYS_VIEWS} FROM w
+WHERE arrival_ms < start_ms + 3 * 3600000 AND start_ms + 3 * 3600000 <= {CLOSED_AT_MS} GROUP BY ALL
+"""

@@ -6,13 +6,13 @@ deduplication on ``(file, line_no)``, whose state lives in the checkpoint
 (RocksDB, so it can exceed memory). Every micro-batch is then handled by a
 plain batch function that writes its outputs under the batch id:
 
-* ``changes/batch=<id>/attempt=<token>``: the batch's aggregate delta;
-* any side output (rejects, too-late events) in the same layout.
+* the result table, in which the batch's counts are merged into those stored before;
+* any side output (rejects, too-late events), as ``<name>/batch=<id>/attempt=<token>``.
 
-A batch that is replayed after a failure writes a new attempt; readers use
-one attempt per batch, so replays and restarts neither lose nor double
-count. The current result is the sum of all deltas per key, which is also
-what a compaction would store.
+The result table holds one row per key, and each batch commits it as a whole new version
+numbered like the batch, so readers see it as before or after a batch. A batch that is
+replayed after a failure starts again from the version before it, and of a side output
+readers use one attempt per batch: replays and restarts neither lose nor double count.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicklens.sinks import versioned
+
 LOG_SCHEMA = "file string, line_no bigint, line string"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,10 +65,33 @@ def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataF
     return rows.parquet(*kept.values()).drop("attempt")
 
 
-def read_totals(spark: SparkSession, root: str, keys: Sequence[str], sums: Sequence[str], schema: str) -> DataFrame:
-    """Current result: the deltas of output ``changes`` summed per key."""
-    deltas = read_output(spark, root, "changes", schema)
-    return deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+class ResultTable:
+    """Counts per key, kept up to date by one stream."""
+
+    def __init__(self, root: str, keys: Sequence[str], sums: Sequence[str], schema: str, keep: int = 5):
+        """``keep`` versions stay for readers that are not done; earlier ones of this run go."""
+        self.root, self.keys, self.sums, self.schema = os.path.join(root, "result"), keys, sums, schema
+        self.keep, self.written = keep, []
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The stored table, as it was before batch ``before`` if that is given."""
+        return versioned.read_latest(spark, self.root, schema=self.schema, before=before)
+
+    def merged(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """The table before the batch with the counts of ``delta`` added."""
+        before = self.read(delta.sparkSession, batch_id)
+        both = before.unionByName(delta.select(*before.columns))
+        return both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+
+    def commit(self, spark: SparkSession, batch_id: int, table: DataFrame, **parts: DataFrame) -> None:
+        """Make ``table`` the stored one, with other ``parts`` of the state beside it."""
+        _, folder = versioned.commit_version(spark, self.root, {"table": table, **parts}, number=batch_id)
+        self.written.append(folder)
+        while len(self.written) > self.keep:
+            versioned.remove_version(spark, self.root, self.written.pop(0))
+
+    def add(self, delta: DataFrame, batch_id: int) -> None:
+        self.commit(delta.sparkSession, batch_id, self.merged(delta, batch_id))
 
 
 def run_log_stream(

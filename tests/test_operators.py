@@ -97,11 +97,11 @@ def test_action_counts_unknown_and_null_actions(spark):
 def test_favourite_examples(spark):
     profile = [
         ("88", "青禾Pad", 3, 4), ("88", "云帆X", 3, 1), ("88", "墨川Air", 2, 3),
-        ("4", "小米", 2, 4), ("4", "oppo", 2, 3), ("4", "锤子", 1, 5),
+        ("7", "lamp", 5, 1), ("7", "tent", 5, 0), ("7", "kettle", 3, 9),
         ("9", "B", 0, 2), ("9", "A", 0, 2),
     ]
     got = dict(recommend.favourite_product(stats_of(spark, expand(profile))).collect())
-    assert got == {"88": "青禾Pad", "4": "小米", "9": "A"}
+    assert got == {"88": "青禾Pad", "7": "lamp", "9": "A"}
 
 
 RECOMMENDER_PROFILE = [

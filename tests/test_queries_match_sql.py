@@ -15,6 +15,7 @@ from clicklens.plans import recommend as rec_q
 from clicklens.plans import requests as req_q
 from clicklens.plans import shop as shop_q
 from clicklens.plans import usage as use_q
+from clicklens.streaming import jobs as stream_q
 from tests.conftest import bag, duck_rows
 
 CASES = [
@@ -80,6 +81,8 @@ CASES = [
     (cust_q.weekly_buyer_retention_job, cust_q.WEEKLY_BUYER_RETENTION_SQL),
     (cust_q.recommendation_backtest_job, cust_q.RECOMMENDATION_BACKTEST_SQL),
     (use_q.web_daily_report_job, use_q.WEB_DAILY_REPORT_SQL),
+    (shop_q.hourly_product_windows_closed, shop_q.HOURLY_PRODUCT_WINDOWS_CLOSED_SQL),
+    (stream_q.stream_late_window_events, stream_q.STREAM_LATE_WINDOW_EVENTS_SQL),
 ]
 
 

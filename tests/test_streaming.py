@@ -16,7 +16,8 @@ from clicklens.sources.ranges import parse_ip_range_lines
 from clicklens.sources.shop import parse_shop_log
 from clicklens.sources.tables import read_log, read_table
 from clicklens.streaming import jobs as sj
-from tests.conftest import bag
+from clicklens.streaming.runner import ResultTable
+from tests.conftest import bag, duck_rows
 
 
 def stage_files(spark, base_dir, folder, name="shop_log", n_files=6, copies=50):
@@ -146,3 +147,60 @@ def test_lines_of_files_filters_the_scan(spark, tmp_dir):
     assert f"GreaterThanOrEqual(file,{rows[3][0]})" in plan
     assert [r.file for r in found(None).collect()] == [None]
     assert found().isEmpty()
+
+
+def test_results_are_one_row_per_key_after_every_batch(spark, small_dir, tmp_dir):
+    """All five result tables, over files out of order, with a stop between batches."""
+    sources, paths = {}, {}
+    for name in ("shop_log", "access_log", "traffic_log", "url_log"):
+        paths[name] = stage_files(spark, small_dir, os.path.join(tmp_dir, name, "staged"), name=name, n_files=4)[::-1]
+        sources[name] = os.path.join(tmp_dir, name, "src")
+        arrive(paths[name], sources[name], 2)
+    ranges, root = read_table(spark, small_dir, "ip_ranges"), os.path.join(tmp_dir, "results")
+    sj.run_result_streams(spark, sources, ranges, root, max_files_per_trigger=1)
+    for name in sources:
+        arrive(paths[name], sources[name], 5)
+    sj.run_result_streams(spark, sources, ranges, root, max_files_per_trigger=1)
+    assert bag(sj.summarize_results(spark, root).collect()) == bag(duck_rows(small_dir, sj.STREAM_RESULTS_SQL))
+    for name, keys in (("product_hours", ["product", "hour"]), ("teacher_counts", ["subject", "teacher"])):
+        rows = sj.RESULT_READERS[name][0](spark, f"{root}/{name}/out")
+        assert rows.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_dir):
+    result = ResultTable(tmp_dir, ["key"], ["hits"], "key string, hits bigint", keep=2)
+    delta = spark.createDataFrame([("a", 1), (None, 2)], "key string, hits bigint")
+    for batch_id in (0, 1, 1, 2, 3):
+        result.add(delta, batch_id)
+        assert bag(result.read(spark).collect()) == bag([("a", batch_id + 1), (None, 2 * batch_id + 2)])
+    assert len(os.listdir(os.path.join(tmp_dir, "result"))) == 2
+
+
+def test_late_files_change_closed_windows_and_odd_times_are_set_aside(spark, tmp_dir):
+    # Events made up for the test: the second file arrived before the first but is read after it.
+    hour = 3_600_000
+    start = 1_796_083_200_000  # 2026-12-01 00:00 UTC
+
+    def arrive_file(number, arrival, events):
+        lines = [f"10.0.0.1\tlamp\t浏览\t{ts}\tu" for ts in events]
+        rows = [(f"shop/dt=2026-12-01/hr={arrival:02}/n{number}.log", n, line) for n, line in enumerate(lines)]
+        table = pa.table(dict(zip(("file", "line_no", "line"), map(list, zip(*rows)))))
+        os.makedirs(os.path.join(tmp_dir, "src"), exist_ok=True)
+        pq.write_table(table, os.path.join(tmp_dir, "src", f"{number}.parquet"))
+        sj.run_hourly_windows_stream(spark, *(os.path.join(tmp_dir, x) for x in ("src", "ckpt", "out")))
+
+    out = os.path.join(tmp_dir, "out")
+    windows = lambda rows: {(r.window_start.timestamp() * 1000 - start) / hour: r.views for r in rows.collect()}
+    arrive_file(1, 5, [start, start + 4 * hour, 10**17])
+    assert windows(sj.read_hourly_windows(spark, out)) == {4: 1} and not windows(sj.read_emitted_windows(spark, out))
+    arrive_file(2, 2, [start, start + 1, start + 2 * hour])
+    arrive_file(3, 7, [start, start + 6 * hour])
+    arrive_file(4, 1, [start])
+    assert windows(sj.read_emitted_windows(spark, out)) == {0: 3, 2: 1, 4: 1}
+    assert windows(sj.read_hourly_windows(spark, out)) == {0: 3, 2: 1, 4: 1, 6: 1}
+    late = sj.read_late_events(spark, out)
+    assert [(r.ip, r.ts_ms, r.window_start.timestamp() * 1000) for r in late.where("file like '%n3%'").collect()] == [
+        ("10.0.0.1", start, start)
+    ]
+    assert late.count() == 2
+    assert [(r.ts_ms, r.reason) for r in sj.read_unplaced_events(spark, out).collect()] == [(10**17, "no_timestamp")]
