@@ -5,45 +5,81 @@ same words are one item; items meet in buckets, one for each band of the signatu
 In each bucket one member leads and is compared with the others: the member that
 meets the most others in all its buckets, which among edited copies is their source.
 In the next turn a member leads that no leader has been linked to, and so on while
-turns find new links. A bucket of thousands of copies so costs a comparison per member
+turns are worth it. A bucket of thousands of copies so costs a comparison per member
 and turn, not one per pair. At last, members that still share a bucket but no group are
 compared pair by pair, so no link between texts that meet is lost.
+
+Members carry a sketch of their whole signature. Only pairs whose sketches agree as often
+as those of similar texts do are compared by their texts, so the many texts that meet
+because of a common template cost a look at their sketches. Both comparisons take place
+in blocks of bounded size, to which a text or sketch goes once, however many pairs it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.shingles import Bag, bag_of, bag_similarity, bags, chunks, hashed_words, mix
+from clicklens.llm.shingles import Bag, bags, chunks, hashed_words, mix
 from clicklens.operators.components import connected_components
 from clicklens.workspace import stored
 
 # From bags to a row of numbers for each.
 Signature = Callable[[list[Bag]], np.ndarray]
 
+MISSED = 1e-5  # the chance that a pair of the least similarity fails by its sketches
+BLOCK = 250  # texts on either side of a block
+WORTH = 10  # a turn is worth another if one in so many comparisons finds a link
+
+
+def least_agreement(size: int, least: float) -> int:
+    """How many of ``size`` components agree, but for a chance of ``MISSED``, at a similarity of ``least``."""
+    missed = 0.0
+    for agreeing in range(size + 1):
+        missed += comb(size, agreeing) * least**agreeing * (1 - least) ** (size - agreeing)
+        if missed > MISSED:
+            return agreeing
+    return size
+
+
+def _agree(least: float):
+    """Whether two sketches agree in enough components for a similarity of ``least``."""
+
+    @F.arrow_udf("boolean")
+    def agree(left: pa.Array, right: pa.Array) -> pa.Array:
+        if not len(left):
+            return pa.array([], pa.bool_())
+        a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint16).reshape(len(side), -1) for side in (left, right))
+        return pa.array((a == b).sum(axis=1) >= least_agreement(a.shape[1], least))
+
+    return agree
+
 
 def signed(texts: DataFrame, signature: Signature, bands: int, shingle: int) -> DataFrame:
-    """Rows of ``id, text`` as ``id, same_a, same_b, bands``.
+    """Rows of ``id, text`` as ``id, same_a, same_b, bands, sketch``.
 
     Texts with equal words agree in ``same_a`` and ``same_b``; texts without words
-    agree if they are equal. ``bands`` holds a hash of each band of the signature.
+    agree if they are equal. ``bands`` holds a hash of each band of the signature,
+    ``sketch`` 16 bits of each component.
     """
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            same, found = [], []
+            same, found, sketches = [], [], []
             for part in chunks(frame["text"]):
                 hashes, bounds = hashed_words(part)
                 for text, start, end in zip(part, bounds[:-1], bounds[1:]):
                     content = hashes[start:end].tobytes() if end > start else "\0" + text
                     same.append(np.frombuffer(xxhash.xxh3_128_digest(content), np.int64))
                 points = signature(bags(hashes, bounds, shingle)).view(np.uint64)
+                sketches += [row.tobytes() for row in (mix(points) >> np.uint64(48)).astype(np.uint16)]
                 points = points.reshape(len(part), bands, -1)
                 band = np.arange(1, bands + 1, dtype=np.uint64) + np.zeros_like(points[:, :, 0])
                 for component in range(points.shape[2]):
@@ -52,34 +88,55 @@ def signed(texts: DataFrame, signature: Signature, bands: int, shingle: int) ->
                 found += [b if end > start else None for b, start, end in zip(band, bounds[:-1], bounds[1:])]
             same = np.array(same, np.int64).reshape(-1, 2)
             yield pd.DataFrame(
-                {"id": frame["id"], "same_a": same[:, 0], "same_b": same[:, 1], "bands": found}
+                {"id": frame["id"], "same_a": same[:, 0], "same_b": same[:, 1], "bands": found, "sketch": sketches}
             )
 
     return texts.select("id", "text").mapInPandas(
-        sign, "id long, same_a long, same_b long, bands array<long>"
+        sign, "id long, same_a long, same_b long, bands array<long>, sketch binary"
     )
 
 
+def _cell(left: Column, right: Column, rows: int) -> Column:
+    """The block of a bucket's part ``left`` and ``right``; buckets of one part share blocks."""
+    shared = max(1, rows // (BLOCK * BLOCK // 10))
+    whole = (F.col("lefts") == 1) & (F.col("rights") == 1)
+    return F.when(whole, F.pmod(F.xxhash64("bucket"), F.lit(shared))).otherwise(F.xxhash64("bucket", left, right))
+
+
+def _parts(count: Column) -> Column:
+    return F.ceil(count / BLOCK)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, least: float) -> DataFrame:
-    """The ``a, b`` pairs whose texts have a similarity of ``least`` or more."""
-
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        last, bag, found = None, None, []
-        for a, b in zip(left, right):
-            if a is not last:
-                if a != last:
-                    bag = bag_of(a, shingle)
-                last = a
-            found.append(bag_similarity(bag, bag_of(b, shingle)) >= least)
-        return pd.Series(found, dtype=bool)
+    """The ``a, b`` of ``pairs`` (``bucket, a, b``) whose texts have a similarity of ``least`` or more."""
 
-    return (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-        .where(alike("left", "right"))
-        .select("a", "b")
+    def verify(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        own = texts.drop_duplicates("id")
+        every = (bag for part in chunks(own["text"]) for bag in bags(*hashed_words(part), shingle))
+        found = dict(zip(own["id"], every))
+        alike = [pairs[:0]]
+        for one, group in pairs.groupby("a"):
+            others = [found[other] for other in group["b"]]
+            alike.append(group[_similarities(found[one], others) >= least])
+        return pd.concat(alike)[["a", "b"]]
+
+    sizes = pairs.groupBy("bucket").agg(
+        _parts(F.approx_count_distinct("a")).alias("lefts"), _parts(F.approx_count_distinct("b")).alias("rights")
     )
+    parts = [F.pmod(F.xxhash64(side), F.col(count)) for side, count in (("a", "lefts"), ("b", "rights"))]
+    placed = pairs.join(sizes, "bucket").select(_cell(*parts, pairs.count()).alias("cell"), "a", "b")
+    needed = placed.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    return placed.groupBy("cell").cogroup(needed.join(texts, "id").groupBy("at")).applyInPandas(verify, "a long, b long")
+
+
+def _similarities(bag: Bag, others: list[Bag]) -> np.ndarray:
+    """Weighted Jaccard similarity of a bag that isn't empty with each of ``others``."""
+    keys, counts = (np.concatenate(column) for column in zip(*others))
+    at = np.minimum(np.searchsorted(bag[0], keys), len(bag[0]) - 1)
+    shared = np.where(bag[0][at] == keys, np.minimum(counts, bag[1][at]), 0)
+    owner = np.repeat(np.arange(len(others)), [len(other[0]) for other in others])
+    both, own = (np.bincount(owner, weights, len(others)) for weights in (shared, counts))
+    return both / (bag[1].sum() + own - both)
 
 
 def similar_groups(
@@ -95,7 +152,7 @@ def similar_groups(
     texts = texts.where("id is not null")
     marked = stored(signed(texts, signature, bands, shingle), "similar")
     items = marked.groupBy("same_a", "same_b").agg(
-        F.min("id").alias("item"), F.first("bands").alias("bands")
+        F.min("id").alias("item"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     members = items.select("item", F.posexplode("bands")).select(
         F.xxhash64("pos", "col").alias("bucket"), "item"
@@ -106,21 +163,22 @@ def similar_groups(
     compared = stored(
         texts.join(meets.select(F.col("item").alias("id")), "id", "left_semi"), "similar"
     )
-    members = stored(members.select("bucket", "item").join(meets, "item"), "similar")
+    met = items.select("item", "sketch").join(meets, "item")
+    members = stored(members.select("bucket", "item").join(met, "item"), "similar")
 
-    links = led = groups = done = None
+    links = led = groups = None
     while True:
-        pairs = stored(_turn(members, groups, led), "similar")
-        done = pairs if done is None else done.unionByName(pairs)
+        pairs = stored(_turn(members, groups, led, least), "similar")
         found = stored(_verified(pairs, compared, shingle, least), "similar")
-        if found.isEmpty():
+        count = found.count()
+        if count:
+            links = found if links is None else links.unionByName(found)
+            groups = connected_components(links)
+        if count * WORTH <= pairs.count():
             break
         leaders = pairs.select(F.col("a").alias("item"))
         led = leaders if led is None else led.unionByName(leaders)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-    rest = stored(_rest(members, groups, done), "similar")
-    found = stored(_verified(rest, compared, shingle, least), "similar")
+    found = stored(_verified(stored(_rest(members, groups, least), "similar"), compared, shingle, least), "similar")
     if not found.isEmpty():
         groups = connected_components(found if links is None else links.unionByName(found))
 
@@ -140,8 +198,8 @@ def _placed(items: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _turn(members: DataFrame, groups: DataFrame | None, led: DataFrame | None) -> DataFrame:
-    """``a, b``: the next leader of each bucket and every member outside its group.
+def _turn(members: DataFrame, groups: DataFrame | None, led: DataFrame | None, least: float) -> DataFrame:
+    """``bucket, a, b``: the next leader of each bucket and the members outside its group that may be like it.
 
     Groups that a leader came from have none again.
     """
@@ -150,7 +208,7 @@ def _turn(members: DataFrame, groups: DataFrame | None, led: DataFrame | None) -
     else:
         settled = _placed(led.distinct(), groups).select("group", F.lit(True).alias("settled"))
         placed = _placed(members, groups).join(settled.distinct(), "group", "left")
-    rank = F.struct("meets", (-F.col("item")).alias("order"), "item", "group")
+    rank = F.struct("meets", (-F.col("item")).alias("order"), "item", "group", "sketch")
     leaders = (
         placed.groupBy("bucket")
         .agg(F.max(F.when(F.col("settled").isNull(), rank)).alias("lead"))
@@ -159,28 +217,49 @@ def _turn(members: DataFrame, groups: DataFrame | None, led: DataFrame | None) -
     return (
         placed.join(leaders, "bucket")
         .where("group <> lead.group")
-        .select(F.col("lead.item").alias("a"), F.col("item").alias("b"))
-        .distinct()
+        .where(_agree(least)("lead.sketch", "sketch"))
+        .groupBy(F.col("lead.item").alias("a"), F.col("item").alias("b"))
+        .agg(F.min("bucket").alias("bucket"))
     )
 
 
-def _rest(members: DataFrame, groups: DataFrame | None, done: DataFrame) -> DataFrame:
-    """``a, b``: every pair that shares a bucket but no group and isn't in ``done``."""
-    placed = members.select("bucket", "item", F.col("item").alias("group"))
+def _rest(members: DataFrame, groups: DataFrame | None, least: float) -> DataFrame:
+    """``bucket, a, b``: every pair that shares a bucket but no group, and may be alike by its sketches."""
+    placed = members.select("bucket", "item", "sketch", F.col("item").alias("group"))
     if groups is not None:
-        placed = _placed(members.select("bucket", "item"), groups)
-    placed = stored(placed.select("bucket", "item", "group"), "similar")
-    # Groups are paired before their members, so members of one group never meet.
-    parts = placed.select("bucket", "group").distinct()
-    left = placed.select("bucket", F.col("group").alias("one"), F.col("item").alias("a"))
-    right = placed.select("bucket", F.col("group").alias("other"), F.col("item").alias("b"))
+        placed = _placed(members.select("bucket", "item", "sketch"), groups)
+    mixed = placed.groupBy("bucket").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), _parts(F.count(F.lit(1))).alias("lefts")
+    ).where("low < high")
+    placed = placed.join(mixed.select("bucket", "lefts", F.col("lefts").alias("rights")), "bucket")
+    own = F.pmod(F.xxhash64("item"), F.col("lefts")).alias("own")
+    every = F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("other")
+    cell = _cell(F.least("own", "other"), F.greatest("own", "other"), members.count() * 20)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["bucket", "item"])
+        item, group, own = (rows[name].to_numpy() for name in ("item", "group", "own"))
+        bucket = rows["bucket"].to_numpy()
+        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(len(rows), -1)
+        # Parts of a bucket meet each other here; pairs within one part meet in its own block.
+        across = (rows["own"] != rows["other"]).to_numpy()
+        need, ends = least_agreement(sketch.shape[1], least), np.searchsorted(bucket, bucket, "right")
+        found = []
+        for n, end in enumerate(ends.tolist()):
+            fits = group[n + 1 : end] != group[n]
+            if across[n]:
+                fits &= own[n + 1 : end] != own[n]
+            at = n + 1 + np.flatnonzero(fits)
+            at = at[(sketch[at] == sketch[n]).sum(axis=1) >= need]
+            found.append((np.full(len(at), bucket[n]), np.full(len(at), item[n]), item[at]))
+        return pd.DataFrame(dict(zip(("bucket", "a", "b"), map(np.concatenate, zip(*found)))))
+
     return (
-        parts.withColumnRenamed("group", "one")
-        .join(parts.withColumnRenamed("group", "other"), "bucket")
-        .where("one < other")
-        .join(left, ["bucket", "one"])
-        .join(right, ["bucket", "other"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(done.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+        placed.select("*", own)
+        .select("*", every)
+        .select(cell.alias("cell"), "bucket", "item", "group", "sketch", "own", "other")
+        .groupBy("cell")
+        .applyInPandas(compare, "bucket long, a long, b long")
+        .groupBy("a", "b")
+        .agg(F.min("bucket").alias("bucket"))
     )

@@ -251,3 +251,31 @@ def test_labels_are_learnt(spark):
 def test_similarity_of_texts_without_words():
     assert bag_similarity(bag_of("", 5), bag_of("?", 5)) == 1.0
     assert bag_similarity(bag_of("a b", 5), bag_of("a b c", 5)) == 0.0
+
+
+def test_blocks_find_the_links_of_brute_force(spark, monkeypatch):
+    """Many texts of one template around the least similarity, in more parts than one."""
+    from clicklens.llm import similar
+
+    monkeypatch.setattr(similar, "BLOCK", 12)
+    pick, template, rows = random.Random(8), prose(90, 12).split(" "), []
+    for n in range(90):
+        own = list(template)
+        for place in pick.sample(range(len(own)), n % 4):
+            own[place] = f"own{n}x{place}"
+        rows.append((n, " ".join(own)))
+    bags = [bag_of(text, 5) for _, text in rows]
+    want = list(range(len(rows)))
+    for _ in rows:
+        for a, b in ((a, b) for a in range(len(rows)) for b in range(a)):
+            if want[a] != want[b] and bag_similarity(bags[a], bags[b]) >= 0.93:
+                want[a] = want[b] = min(want[a], want[b])
+    texts = spark.createDataFrame(rows, "id long, text string")
+    found = similar_groups(texts, neardup.bag_minhash, bands=16, shingle=5, least=0.93).collect()
+    assert [r.group for r in sorted(found)] == want and 1 < len(set(want)) < 80
+
+
+def test_sketches_of_similar_texts_agree_often_enough():
+    from clicklens.llm.similar import least_agreement
+
+    assert 34 <= least_agreement(64, 0.8) <= 37 and least_agreement(1, 0.8) == 0
