@@ -10,6 +10,7 @@ from array import array
 from typing import NamedTuple
 
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k"
 
@@ -20,11 +21,14 @@ _PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _FULL = _PIECES + r"|\s+(?!\S)|\s+"
 _PLAIN = _PIECES + r"|\s"
 _WIDE_SPACE = re.compile(r"\s\s")
+# Looking ahead from white space this long could exhaust the stack; the slower tokenizer bears it.
+_ENDLESS_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
 
 class Vocabulary(NamedTuple):
     ranks: bytes  # a line for each token: its bytes in base 64 and its id
     added: dict[str, int]  # strings that are one token wherever they occur, with their ids
+    tokenizer: str  # the tokenizer's own file
 
 
 def read_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -36,11 +40,12 @@ def read_vocabulary(folder: str | None = None) -> Vocabulary:
     with open(path + ".tiktoken", "rb") as f:
         ranks = f.read()
     with open(path + ".json", encoding="utf-8") as f:
-        added = json.load(f)["added_tokens"]
+        tokenizer = f.read()
+    added = json.loads(tokenizer)["added_tokens"]
     for token in added:
         if token["single_word"] or token["lstrip"] or token["rstrip"]:
             raise ValueError(f"added token {token['content']!r} depends on the text around it")
-    return Vocabulary(ranks, {token["content"]: token["id"] for token in added})
+    return Vocabulary(ranks, {token["content"]: token["id"] for token in added}, tokenizer)
 
 
 class Encoder:
@@ -57,6 +62,7 @@ class Encoder:
             ).encode_ordinary
             for cut in (_FULL, _PLAIN)
         )
+        self._tokenizer = vocabulary.tokenizer
         self._added = vocabulary.added
         # Where several could start, the longest counts. Without any, nothing matches.
         longest = sorted(self._added, key=len, reverse=True)
@@ -64,6 +70,10 @@ class Encoder:
 
     def encode(self, text: str) -> array:
         """The ids of ``text`` as an array of unsigned 32-bit integers."""
+        if _ENDLESS_SPACE.search(text):
+            if isinstance(self._tokenizer, str):
+                self._tokenizer = Tokenizer.from_str(self._tokenizer)
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
         ids = array("I")
         for part in self._cut.split(text):
             if part in self._added:

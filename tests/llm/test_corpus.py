@@ -279,3 +279,14 @@ def test_sketches_of_similar_texts_agree_often_enough():
     from clicklens.llm.similar import least_agreement
 
     assert 34 <= least_agreement(64, 0.8) <= 37 and least_agreement(1, 0.8) == 0
+
+
+def test_endless_white_space_is_packed(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 9_999 + "x", "\t " * 5_000 + "<|endoftext|> y"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = Encoder(read_vocabulary())
+    for text in texts:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sizes = {r.doc_id: r.doc_tokens for r in pieces.select("doc_id", "doc_tokens").distinct().collect()}
+    assert sizes == {n: len(encoder.encode(text)) + 1 for n, text in enumerate(texts)}
