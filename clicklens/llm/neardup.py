@@ -81,8 +81,8 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, least: float = 0.8) ->
 def drop_near_duplicates(docs: DataFrame, **how) -> DataFrame:
     """``docs`` with one document of each class, the one that names it.
 
-    All columns are kept. Rows without an id stay; of rows that repeat an id, the
-    first in the order of their text stays.
+    All columns are kept. Rows without an id stay; of rows that repeat an id, any one
+    stays.
     """
     classes = near_duplicates(docs, **how).where("doc_id = class_id").select("doc_id").distinct()
     named = docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
