@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.ipv4 import ipv4_to_number
-from clicklens.operators import accounts, buyers, personal, visits
-from clicklens.plans.common import SHOP_EVENTS_CTE, shop_events
-from clicklens.workspace import materialize, new_run_dir
+from clicklens.operators import accounts, bundles, buyers, personal, presence, visits
+from clicklens.plans.common import RANGES_CTE, SHOP_EVENTS_CTE, located_cte, located_shop_events, shop_events
+from clicklens.plans.recommend import user_purchased_products
+from clicklens.workspace import materialize, new_run_dir, stored
 
 # 2026-12-22 00:00 UTC: recommendations learn from events before it and are judged by those after.
 CUTOFF_MS = 1_797_897_600_000
@@ -127,3 +128,64 @@ SELECT p.user_id, p.product, count(l.user_id) AS later_buys,
        coalesce(bool_or(l.product = p.product), false) AS bought
 FROM picks p LEFT JOIN later l ON l.user_id = p.user_id GROUP BY ALL
 """
+
+
+def buyer_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every buyer's score from 1 to 5 for how recently and how often they bought."""
+    return buyers.buyer_scores(shop_events(spark, base_dir, ("user_id", "action", "ts_ms")))
+
+
+BUYER_SCORES_SQL = f"""
+WITH {SHOP_EVENTS_CTE},
+bought AS (
+  SELECT user_id, count(*) AS buys, max(ts_ms) AS last_buy_ms FROM events WHERE action = '购买' GROUP BY user_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_buy_ms) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY buys) - 1) // count(*) OVER () AS frequency
+FROM bought
+"""
+
+
+def fill_missing_provinces_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All shop events; those without a province get the one where the user was last seen."""
+    located = located_shop_events(spark, base_dir, fields=("ip", "user_id", "ts_ms"))
+    columns = located.select("file", "line_no", "user_id", "ts_ms", "province")
+    return presence.fill_provinces(stored(columns, "fill_provinces"))
+
+
+FILL_MISSING_PROVINCES_SQL = f"""
+WITH {SHOP_EVENTS_CTE}, {RANGES_CTE}, {located_cte("events", "located")},
+seen AS (
+  SELECT *, last_value(province IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY ts_ms, file, line_no) AS last_seen
+  FROM located
+)
+SELECT file, line_no, user_id, ts_ms, last_seen AS province,
+       province IS NULL AND last_seen IS NOT NULL AS filled
+FROM seen
+"""
+
+
+def rolling_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different users of each province and day: on that day, in 7 days and in 28 days."""
+    return presence.rolling_active_users(located_shop_events(spark, base_dir, fields=("ip", "user_id", "ts_ms")))
+
+
+ROLLING_ACTIVE_USERS_SQL = f"""
+WITH {SHOP_EVENTS_CTE}, {RANGES_CTE}, {located_cte("events", "located")},
+active AS (
+  SELECT DISTINCT province, user_id, CAST(floor(ts_ms / 86400000) AS BIGINT) AS day
+  FROM located WHERE province IS NOT NULL
+),
+days AS (SELECT DISTINCT province, day FROM active)
+SELECT d.province, d.day * 86400000 AS day_start_ms,
+       count(DISTINCT CASE WHEN a.day = d.day THEN user_id END) AS users_1d,
+       count(DISTINCT CASE WHEN a.day > d.day - 7 THEN user_id END) AS users_7d,
+       count(DISTINCT user_id) AS users_28d
+FROM days d JOIN active a ON a.province = d.province AND a.day BETWEEN d.day - 27 AND d.day
+GROUP BY d.province, d.day
+"""
+
+
+def product_bundle_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of products that many users bought, and how much each product goes with the others."""
+    return bundles.bundle_rules(user_purchased_products(spark, base_dir))

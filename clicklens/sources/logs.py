@@ -60,6 +60,18 @@ def parse_access_requests(logs: DataFrame) -> DataFrame:
     )
 
 
+def parse_site_searches(logs: DataFrame) -> DataFrame:
+    """The ``query`` of every request for the site's search page, still percent-encoded.
+
+    It is what follows ``/search?q=`` in field 4, up to the first ``&`` or ``#``.
+    """
+    path = field(F.split(F.col("line"), r"\|", 6), 4)
+    query = F.regexp_extract(path, r"(?s)\A/search\?q=([^&#]*+)", 1)
+    return (
+        logs.where(path.startswith("/search?q=")).select("file", "line_no", query.alias("query")).distinct()
+    )
+
+
 # A request with all its fields: status and size are digits, and seven fields come before the
 # user agent. Possessive quantifiers keep the scan linear.
 _NINE_FIELDS = r"\A(?:[^|]*+\|){8}"
@@ -104,13 +116,17 @@ def _matches(pattern: str) -> F.Column:
     return F.coalesce(F.col("line").rlike(pattern), F.lit(False))
 
 
-def traffic_reason() -> F.Column:
-    """``'short'``, ``'bad_up'``, ``'bad_down'`` or NULL for a readable record."""
-    return (
+def traffic_reason(with_time: bool = False) -> F.Column:
+    """``'short'``, ``'bad_up'``, ``'bad_down'`` or NULL for a readable record.
+
+    With ``with_time``, a record without a readable time is ``'bad_time'``.
+    """
+    reason = (
         F.when(~_matches(_TEN_FIELDS), F.lit("short"))
         .when(~_matches(_UP_OK), F.lit("bad_up"))
         .when(~_matches(_VALID_TRAFFIC), F.lit("bad_down"))
     )
+    return reason.when(~_matches(r"\A[0-9]{1,18}\t"), F.lit("bad_time")) if with_time else reason
 
 
 def parse_traffic_log(logs: DataFrame, with_time: bool = False) -> DataFrame:
@@ -131,10 +147,10 @@ def parse_traffic_log(logs: DataFrame, with_time: bool = False) -> DataFrame:
     return logs.where(_matches(_VALID_TRAFFIC)).select(*cols).distinct()
 
 
-def traffic_rejects(logs: DataFrame) -> DataFrame:
+def traffic_rejects(logs: DataFrame, with_time: bool = False) -> DataFrame:
     """Usage lines that cannot be read, unchanged, with reason for quarantine."""
     return (
-        logs.select("file", "line_no", "line", traffic_reason().alias("reason"))
+        logs.select("file", "line_no", "line", traffic_reason(with_time).alias("reason"))
         .where(F.col("reason").isNotNull())
         .distinct()
     )

@@ -83,6 +83,11 @@ CASES = [
     (use_q.web_daily_report_job, use_q.WEB_DAILY_REPORT_SQL),
     (shop_q.hourly_product_windows_closed, shop_q.HOURLY_PRODUCT_WINDOWS_CLOSED_SQL),
     (stream_q.stream_late_window_events, stream_q.STREAM_LATE_WINDOW_EVENTS_SQL),
+    (cust_q.buyer_scores_job, cust_q.BUYER_SCORES_SQL),
+    (use_q.data_allowance_job, use_q.DATA_ALLOWANCE_SQL),
+    (cust_q.fill_missing_provinces_job, cust_q.FILL_MISSING_PROVINCES_SQL),
+    (cust_q.rolling_active_users_job, cust_q.ROLLING_ACTIVE_USERS_SQL),
+    (doc_q.site_search_report_job, doc_q.SITE_SEARCH_REPORT_SQL),
 ]
 
 
