@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Whether a finished query's shuffle files go at once, not when Spark next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
@@ -58,5 +61,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a fresh run folder of ``job`` and read back."""
-    return materialize(df, os.path.join(new_run_dir(df.sparkSession, job), "table"))
+    """``df`` written to a fresh run folder of ``job`` and read back.
+
+    The written table replaces the shuffles behind it, so their files are removed. A
+    job of many steps then needs disk for its largest step, not for all of them.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        return materialize(df, os.path.join(new_run_dir(spark, job), "table"))
+    finally:
+        spark.conf.set(_CLEANUP, before)
