@@ -108,16 +108,11 @@ def _shared(found: DataFrame) -> DataFrame:
 
 def _earlier_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, places``: where runs of words start that an earlier document has."""
-    near = (
-        _shared(_runs_of(docs, min_words)).groupBy("doc_id").agg(F.collect_set("place").alias("near"))
-    )
+    chosen = _shared(_runs_of(docs, min_words))
+    near = stored(chosen.groupBy("doc_id").agg(F.collect_set("place").alias("near")), "passages")
     found = stored(_runs_of(docs.join(near, "doc_id"), min_words), "passages")
-    return (
-        _shared(found)
-        .where("doc_id > first")
-        .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("places"))
-    )
+    earlier = _shared(found).where("doc_id > first")
+    return stored(earlier.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "passages")
 
 
 def _repeated_lines(docs: DataFrame, min_words: int, shingle: int, least: float) -> DataFrame:
