@@ -46,12 +46,24 @@ def _run_size(min_words: int) -> int:
     return max(1, min_words // 2)
 
 
+def _extremes(of: np.ufunc, values: np.ndarray, reach: int) -> np.ndarray:
+    """The minimum or maximum, as ``of`` says, of each ``reach`` successive values."""
+    width = 1
+    while 2 * width <= reach:
+        values = of(values[:-width], values[width:])
+        width *= 2
+    rest = reach - width
+    return of(values[: len(values) - rest], values[rest:])
+
+
 def _chosen(found: np.ndarray, reach: int) -> np.ndarray:
     """Places of the least hash among each ``reach`` successive ones."""
     if len(found) < reach:
         return np.zeros(0, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(found, reach).argmin(axis=1)
-    return np.unique(least + np.arange(len(least)))
+    least = np.zeros(len(found) + reach - 1, found.dtype)
+    least[reach - 1 : len(found)] = _extremes(np.minimum, found, reach)
+    # A hash is the least of some stretch if no stretch around it has a larger least one.
+    return np.flatnonzero(found == _extremes(np.maximum, least, reach))
 
 
 def _around(places: np.ndarray, reach: int, size: int) -> np.ndarray:
@@ -108,7 +120,7 @@ def _shared(found: DataFrame) -> DataFrame:
 
 def _earlier_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, places``: where runs of words start that an earlier document has."""
-    chosen = _shared(_runs_of(docs, min_words))
+    chosen = _shared(stored(_runs_of(docs, min_words), "passages"))
     near = stored(chosen.groupBy("doc_id").agg(F.collect_set("place").alias("near")), "passages")
     found = stored(_runs_of(docs.join(near, "doc_id"), min_words), "passages")
     earlier = _shared(found).where("doc_id > first")

@@ -93,9 +93,10 @@ def bags(hashes: np.ndarray, bounds: np.ndarray, size: int) -> list[Bag]:
             own = np.sort(every[start : end - size + 1])
         else:
             own = runs(hashes[start:end], end - start) if end > start else every[:0]
-        first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1]))) if len(own) else []
-        first = np.asarray(first, np.int64)
-        found.append((own[first], np.diff(first, append=len(own))))
+        turns = np.ones(len(own) + 1, bool)
+        np.not_equal(own[1:], own[:-1], out=turns[1:-1])
+        edges = np.flatnonzero(turns)
+        found.append((own[edges[:-1]], edges[1:] - edges[:-1]))
     return found
 
 

@@ -290,3 +290,12 @@ def test_endless_white_space_is_packed(spark):
     pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     sizes = {r.doc_id: r.doc_tokens for r in pieces.select("doc_id", "doc_tokens").distinct().collect()}
     assert sizes == {n: len(encoder.encode(text)) + 1 for n, text in enumerate(texts)}
+
+
+def test_chosen_runs_are_the_least_of_each_stretch():
+    hashes = np.random.default_rng(3).integers(1, 2**63, 300).astype(np.uint64)
+    for size in (0, 1, 20, 21, 300):
+        for reach in (1, 2, 8, 21):
+            found = hashes[:size]
+            least = {start + int(found[start : start + reach].argmin()) for start in range(size - reach + 1)}
+            assert passages._chosen(found, reach).tolist() == sorted(least)
