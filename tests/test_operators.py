@@ -183,6 +183,18 @@ def test_salted_pairs_are_exact(spark, monkeypatch):
     assert {(r.user_id, r.peer_id) for r in peers.collect()} == want_peers
 
 
+@pytest.mark.parametrize("query", ["peer_buyers"])
+def test_rows_of_popular_products_are_made_after_the_last_join(spark, query):
+    """Peers and candidates are exploded from arrays, so no join or shuffle handles them one by one."""
+    stats = stats_of(spark, expand(RECOMMENDER_PROFILE))
+    inputs = [stats]
+    if query != "candidate_products":
+        inputs = [recommend.favourite_product(stats), recommend.user_purchases(stats)]
+    plan = getattr(recommend, query)(*inputs)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [line.lstrip(" :+-").split()[0] for line in plan]
+    assert "Generate" in steps and set(steps[: steps.index("Generate")]) <= {"Project", "Filter"}
+
+
 def test_recommender_plan_has_no_cartesian_product(spark):
     stats = stats_of(spark, expand(RECOMMENDER_PROFILE))
     plan = recommend.recommend(stats)._jdf.queryExecution().executedPlan().toString()
