@@ -183,7 +183,7 @@ def test_salted_pairs_are_exact(spark, monkeypatch):
     assert {(r.user_id, r.peer_id) for r in peers.collect()} == want_peers
 
 
-@pytest.mark.parametrize("query", ["peer_buyers", "peer_purchases"])
+@pytest.mark.parametrize("query", ["peer_buyers", "peer_purchases", "candidate_products"])
 def test_rows_of_popular_products_are_made_after_the_last_join(spark, query):
     """Peers and candidates are exploded from arrays, so no join or shuffle handles them one by one."""
     stats = stats_of(spark, expand(RECOMMENDER_PROFILE))
@@ -195,18 +195,27 @@ def test_rows_of_popular_products_are_made_after_the_last_join(spark, query):
     assert "Generate" in steps and set(steps[: steps.index("Generate")]) <= {"Project", "Filter"}
 
 
-def test_small_arrays_hold_every_peer_once(spark, monkeypatch):
+def test_small_arrays_hold_every_peer_and_candidate_once(spark, monkeypatch):
     monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 5)
     monkeypatch.setattr(recommend, "ROWS_PER_CELL", 2)
     rnd = random.Random(8)
     profile = [(f"u{u}", f"p{p}", rnd.randint(0, 2), 1) for u in range(15) for p in range(7) if rnd.random() < 0.6]
-    fav, _, _ = brute_force(profile)
+    fav, cands, _ = brute_force(profile)
     stats = stats_of(spark, expand(profile))
     bought = [(u, p, b, v) for u, p, b, v in profile if b]
     peers = [(u, w) for u in fav for w, p, _, _ in bought if p == fav[u] and w != u]
     baskets = [(u, w, p, b, v) for u, w in peers for x, p, b, v in bought if x == w]
     found = recommend.peer_purchases(recommend.favourite_product(stats), recommend.user_purchases(stats))
     assert sorted(tuple(r) for r in found.collect()) == sorted(baskets)
+    assert sorted(tuple(r) for r in recommend.candidate_products(stats).collect()) == sorted(cands)
+
+
+def test_candidates_with_missing_names(spark):
+    """A missing product or user equals no other, so it is never taken for an own purchase."""
+    rows = [("u", "A", 2, 0), ("u", None, 1, 0), ("w", "A", 2, 0), ("w", "B", 1, 0), (None, "A", 1, 0)]
+    stats = spark.createDataFrame(rows, "user_id string, product string, buys long, views long")
+    found = {tuple(r) for r in recommend.candidate_products(stats).collect()}
+    assert found == {("u", "B"), ("u", None), ("w", None), (None, "A"), (None, "B"), (None, None)}
 
 
 def test_recommender_plan_has_no_cartesian_product(spark):
