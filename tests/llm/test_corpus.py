@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -248,6 +249,16 @@ def test_labels_are_learnt(spark):
         assert unlabelled.score("any text") == 0.5
 
 
+def test_training_needs_little_memory():
+    words = [f"{n * 7919 % 1_000_003:x}{n:x}q" for n in range(60_000)]
+    texts = [" ".join(words[n::100]) for n in range(100)]
+    tracemalloc.start()
+    toxicity.train_vectors(texts, [n % 2 for n in range(100)], steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 85_000_000
+
+
 def test_similarity_of_texts_without_words():
     assert bag_similarity(bag_of("", 5), bag_of("?", 5)) == 1.0
     assert bag_similarity(bag_of("a b", 5), bag_of("a b c", 5)) == 0.0
