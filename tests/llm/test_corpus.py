@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklens.llm import (
-    fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, repeats, toxicity,
+    fingerprints, html, mixing, neardup, neighbours, packing, passages, quality, repeats, similar, toxicity,
 )
 from clicklens.llm.shingles import bag_of, bag_similarity
 from clicklens.llm.similar import similar_groups
@@ -78,6 +78,17 @@ def test_every_pair_that_meets_is_compared(spark):
     assert {r.id: r.group for r in found} == {0: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6, 7: 6}
 
 
+def test_needed_texts_are_found_without_a_shuffle(spark):
+    texts = spark.range(-3_000, 3_000).select("id", F.col("id").cast("string").alias("text"))
+    ids = spark.range(-2_990, 3_000, 30)
+    found = similar._holding(texts, ids)
+    assert {r.id for r in ids.collect()} <= {r.id for r in found.collect()}
+    assert found.count() < 220
+    assert similar._holding(texts, ids.limit(0)).count() == 0
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(3)
     shingles = np.sort(pick.integers(0, 2**63, 200).astype(np.uint64))
