@@ -78,6 +78,40 @@ def test_every_pair_that_meets_is_compared(spark):
     assert {r.id: r.group for r in found} == {0: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6, 7: 6}
 
 
+def test_texts_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    # Each text has its own words at some places, so two share about two thirds of their shingles.
+    template = prose(52, 30).split(" ")
+    rows = []
+    for n in range(50):
+        own = [f"own{n}x{place}" if place % 50 == n else word for place, word in enumerate(template)]
+        rows.append((n, " ".join(own)))
+    rows.append((50, rows[49][1] + " end"))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    bag = [bag_of(text, 5) for _, text in rows]
+    likeness = [bag_similarity(bag[a], bag[b]) for a in range(50) for b in range(a)]
+    assert 0.6 < min(likeness) and max(likeness) < 0.8
+    compared, verified = [], similar._verified
+    monkeypatch.setattr(
+        similar, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest)
+    )
+    found = similar_groups(texts, neardup.bag_minhash, bands=16, shingle=5, least=0.8).collect()
+    assert {r.id: r.group for r in found} == {n: min(n, 49) for n in range(51)}
+    assert sum(compared) < 300  # of 1,275 pairs
+
+
+def test_samples_lose_no_similar_text():
+    sizes, texts = (30, 200, 450, 700, 3_000), []
+    for size in sizes:
+        words = prose(size, size).split(" ")
+        texts += [" ".join(words), " ".join(words[: -max(1, size // 12)]), " ".join(words[: size // 2])]
+    samples = [similar._sample(*bag_of(text, 5)) for text in texts]
+    sampled = similar._Sampled(samples, 0.8)
+    for n, text in enumerate(texts):
+        others = np.array([other for other in range(len(texts)) if other != n])
+        close = [other for other in others if bag_similarity(bag_of(text, 5), bag_of(texts[other], 5)) >= 0.8]
+        assert sampled.like(n, others).tolist() == close
+
+
 def test_needed_texts_are_found_without_a_shuffle(spark):
     texts = spark.range(-3_000, 3_000).select("id", F.col("id").cast("string").alias("text"))
     ids = spark.range(-2_990, 3_000, 30)
@@ -280,6 +314,7 @@ def test_blocks_find_the_links_of_brute_force(spark, monkeypatch):
     from clicklens.llm import similar
 
     monkeypatch.setattr(similar, "BLOCK", 12)
+    monkeypatch.setattr(similar, "PART", 12)
     pick, template, rows = random.Random(8), prose(90, 12).split(" "), []
     for n in range(90):
         own = list(template)
