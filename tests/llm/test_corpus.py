@@ -99,6 +99,28 @@ def test_texts_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
     assert sum(compared) < 300  # of 1,275 pairs
 
 
+def test_long_texts_just_below_the_least_similarity_are_not_compared_in_pairs(spark, monkeypatch):
+    # Too long for a sample to tell that about three quarters of shared shingles are too few.
+    pick, template, rows = random.Random(9), prose(53, 150).split(" "), []
+    for n in range(40):
+        own = list(template)
+        for place in pick.sample(range(len(own)), 19):
+            own[place] = f"own{n}x{place}"
+        rows.append((n, " ".join(own)))
+    rows.append((40, rows[39][1] + " more"))
+    bag = [bag_of(text, 5) for _, text in rows]
+    likeness = [bag_similarity(bag[a], bag[b]) for a in range(40) for b in range(a)]
+    assert 0.7 < min(likeness) and max(likeness) < 0.8
+    compared, verified = [], similar._verified
+    monkeypatch.setattr(
+        similar, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest)
+    )
+    texts = spark.createDataFrame(rows, "id long, text string")
+    found = similar_groups(texts, neardup.bag_minhash, bands=16, shingle=5, least=0.8).collect()
+    assert {r.id: r.group for r in found} == {n: min(n, 39) for n in range(41)}
+    assert compared[-1] <= 1 and sum(compared) < 150  # of 820 pairs
+
+
 def test_samples_lose_no_similar_text():
     sizes, texts = (30, 200, 450, 700, 3_000), []
     for size in sizes:
