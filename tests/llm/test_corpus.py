@@ -121,6 +121,13 @@ def test_long_texts_just_below_the_least_similarity_are_not_compared_in_pairs(sp
     assert compared[-1] <= 1 and sum(compared) < 150  # of 820 pairs
 
 
+def test_small_buckets_share_blocks_of_bounded_size(spark):
+    pairs = spark.range(6_000).select(F.col("id").alias("bucket"), F.lit(1).alias("lefts"), F.lit(1).alias("rights"))
+    cells = pairs.groupBy(similar._cell(F.lit(0), F.lit(0), 6_000).alias("cell")).count().collect()
+    assert sum(r["count"] for r in cells) == 6_000
+    assert max(r["count"] for r in cells) < 3 * similar.BLOCK
+
+
 def test_samples_lose_no_similar_text():
     sizes, texts = (30, 200, 450, 700, 3_000), []
     for size in sizes:
