@@ -187,6 +187,18 @@ def test_passages_go_from_their_first_shared_word_to_their_last(spark):
     assert {r.row.doc_id: r.text for r in found} == {0: rows[0][1], **left}
 
 
+def test_runs_of_whole_copies_are_not_looked_up(spark):
+    text, other = prose(90, 20), prose(91, 20)
+    rows = [(1, text), (2, text.upper()), (3, f"{other} {text}"), (4, other), (4, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in passages._earlier_runs(docs, 40).collect()}
+    words = len(text.split())
+    assert {n: r.copied for n, r in found.items()} == {2: words, 3: None, 4: words}
+    assert found[2].places is None and len(found[3].places) == words - 19
+    left = sorted((r.row.doc_id, r.text) for r in passages.cut_passages(docs).collect())
+    assert left[:3] == [(1, text), (2, ""), (3, other)]
+
+
 def test_repeated_strings_match_brute_force(spark, docs, nothing):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.where("doc_id is not null").collect()}
     texts[34] = texts[34][:3_000]
